@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -137,7 +138,9 @@ def group_moments(df: DataFrame, keys: list[str], features: str = "features", we
     wt = F.col(weight).cast("double") if weight else F.lit(1.0)
     src = df.select(*keys, F.col(features).alias("_x"), wt.alias("_wt"))
     key_fields = [f for f in src.schema.fields if f.name in keys]
-    partial = src.mapInPandas(_make_partial_fn(keys), _partial_schema(key_fields))
+    # The per-task summaries are small and used three times below; keep
+    # them so the input is scanned once.
+    partial = src.mapInPandas(_make_partial_fn(keys), _partial_schema(key_fields)).persist(StorageLevel.MEMORY_AND_DISK)
 
     totals = partial.groupBy(*keys).agg(F.sum("_w").alias("w"), F.sum("_n").alias("n"))
     weighted = partial.select(*keys, F.transform("_mean", lambda v: v * F.col("_w")).alias("_wm"))

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -109,7 +110,9 @@ def model_components(models_df: DataFrame, datasets_df: DataFrame) -> DataFrame:
         .withColumn("entries_ok", F.col("shape_ok") & _entries_finite())
         .withColumn("sigma", F.when(F.col("entries_ok"), _sigma(d)))
     )
-    return with_factors(r.drop("created_at"))
+    # The model table is small and read by several steps of a job: factor
+    # it once and keep it (equal plans share the cached copy).
+    return with_factors(r.drop("created_at")).persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def validate_components(comps: DataFrame) -> DataFrame:

@@ -114,11 +114,14 @@ def mixture_scores(x: np.ndarray, fac: dict):
 PARTIAL_SCHEMA = T.StructType(
     [
         T.StructField("_key", T.LongType()),
-        T.StructField("_pos", T.IntegerType()),
-        T.StructField("_v", T.DoubleType()),
+        T.StructField("_sums", T.ArrayType(T.DoubleType())),
     ]
 )
 
+# Per-task sums are added on the driver when there are at most this many
+# numbers in all; beyond it Spark adds them element by element first.
+DRIVER_REDUCE_MAX_VALUES = 2_000_000
+
 
 def _make_pass_fn(by_group: dict):
     """Task function: fold a partition's points into EM sums per fit.
@@ -152,11 +155,10 @@ def _make_pass_fn(by_group: dict):
                         a[2][j] += rj.sum()
                         a[3][j] += rj @ y
                         a[4][j] += (y * rj[:, None]).T @ y
-        for key, a in acc.items():
-            flat = np.concatenate([[a[0], a[1]], a[2], a[3].ravel(), a[4].ravel()])
-            yield pd.DataFrame(
-                {"_key": np.full(flat.size, key, dtype=np.int64), "_pos": np.arange(flat.size, dtype=np.int32), "_v": flat}
-            )
+        if acc:
+            keys = list(acc)
+            flats = [np.concatenate([[a[0], a[1]], a[2], a[3].ravel(), a[4].ravel()]).tolist() for a in acc.values()]
+            yield pd.DataFrame({"_key": np.array(keys, dtype=np.int64), "_sums": flats})
 
     return run
 
@@ -172,16 +174,27 @@ def em_pass(points: DataFrame, models: dict, groups: dict | None = None) -> dict
         grp = int(groups[key]) if groups else int(key)
         by_group.setdefault(grp, []).append((int(key), factor_mixture(m)))
     src = points.where(F.col("_group").isin(list(by_group))).select("_group", "features")
-    sums = src.mapInPandas(_make_pass_fn(by_group), PARTIAL_SCHEMA).groupBy("_key", "_pos").agg(F.sum("_v").alias("_v"))
+    partial = src.mapInPandas(_make_pass_fn(by_group), PARTIAL_SCHEMA)
+    sizes = {int(k): 2 + m.k + m.k * m.d + m.k * m.d * m.d for k, m in models.items()}
+    bound = src.rdd.getNumPartitions() * sum(sizes.values())
     got: dict = {}
-    for row in sums.collect():
-        got.setdefault(int(row["_key"]), {})[int(row["_pos"])] = float(row["_v"])
+    if bound <= DRIVER_REDUCE_MAX_VALUES:
+        for row in partial.collect():
+            key = int(row["_key"])
+            v = np.asarray(row["_sums"], dtype=float)
+            got[key] = v if key not in got else got[key] + v
+    else:
+        e = partial.select("_key", F.posexplode("_sums").alias("_pos", "_v"))
+        for row in e.groupBy("_key", "_pos").agg(F.sum("_v").alias("_v")).collect():
+            key = int(row["_key"])
+            if key not in got:
+                got[key] = np.zeros(sizes[key])
+            got[key][int(row["_pos"])] = float(row["_v"])
     out = {}
     for key, m in models.items():
         k, d = m.k, m.d
-        size = 2 + k + k * d + k * d * d
-        vals = got.get(int(key), {})
-        flat = np.array([vals.get(i, 0.0) for i in range(size)])
+        size = sizes[int(key)]
+        flat = got.get(int(key), np.zeros(size))
         out[key] = {
             "n": int(round(flat[0])),
             "ll": float(flat[1]),

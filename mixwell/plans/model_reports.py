@@ -8,6 +8,7 @@ tables it needs and returns a DataFrame.  The heavy lifting is in
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -100,12 +101,46 @@ def _soft(scored: DataFrame) -> DataFrame:
     ).withColumn("component", F.col("component").cast("int"))
 
 
+MSTEP_SCHEMA = (
+    "model_id long, component int, w double, n_points long, mean array<double>, "
+    "cov array<array<double>>, ll double"
+)
+
+
 def m_step_moments(usable: DataFrame, mdl: DataFrame, ds: DataFrame) -> DataFrame:
-    """Per (model, component): n_soft, N, responsibility-weighted mean and cov."""
-    scored = S.score_and_label(usable, mdl, ds)
-    counts = scored.groupBy("model_id").agg(F.count(F.lit(1)).alias("n_points"), F.sum("log_likelihood").alias("ll"))
-    mom = group_moments(_soft(scored), ["model_id", "component"], weight="r")
-    return mom.join(small_side(counts), "model_id")
+    """Per (model, component): n_soft (``w``), N, weighted mean and cov, and LL.
+
+    All valid models are scored in one EM pass over the usable points
+    (grouped by point set); only the models' sums reach the driver.
+    """
+    from mixwell.plans.em import em_pass
+    from mixwell.plans.fitting import mixture_from_rows
+
+    spark = usable.sparkSession
+    comps = M.valid_components(mdl, ds).select("model_id", "dataset_id", "component", "weight", "mean", "sigma").collect()
+    by_model: dict = {}
+    for r in comps:
+        by_model.setdefault(int(r["model_id"]), []).append(r.asDict())
+    models = {mid: mixture_from_rows(rows) for mid, rows in by_model.items()}
+    groups = {mid: int(rows[0]["dataset_id"]) for mid, rows in by_model.items()}
+    rows = []
+    if models:
+        pts = usable.select(F.col("dataset_id").alias("_group"), "features")
+        sums = em_pass(pts, models, groups)
+        for mid, s in sums.items():
+            if s["n"] == 0:
+                continue
+            m = models[mid]
+            for j in range(m.k):
+                s0 = float(s["s0"][j])
+                mean = cov = None
+                if s0 > 0:
+                    delta = s["s1"][j] / s0
+                    mean = [float(v) for v in m.means[j] + delta]
+                    c = s["s2"][j] / s0 - np.outer(delta, delta)
+                    cov = [[float(v) for v in row] for row in 0.5 * (c + c.T)]
+                rows.append((mid, j, s0, int(s["n"]), mean, cov, float(s["ll"])))
+    return spark.createDataFrame(rows, MSTEP_SCHEMA)
 
 
 def mixture_weights(spark: SparkSession, root: str) -> DataFrame:
