@@ -136,10 +136,36 @@ def score_with_packed(points: DataFrame, packed: DataFrame, key: str = "dataset_
 
 def score_and_label(usable: DataFrame, models_df: DataFrame, datasets_df: DataFrame) -> DataFrame:
     """Responsibilities, log-likelihood and cluster of every usable point
-    under every valid model of its point set."""
-    packed = packed_models(valid_components(models_df, datasets_df)).drop("dim")
+    under every valid model of its point set.
+
+    Models of fewer than WIDE_DIM dimensions are scored by column
+    expressions in the JVM; wider ones by numpy in Arrow batches.
+    """
+    from mixwell.operators.wide_scoring import WIDE_DIM, fits_in_tasks, score_wide
+    from mixwell.plans.fitting import mixture_from_rows
+
+    comps = valid_components(models_df, datasets_df)
+    pass_cols = ["point_id", "dataset_id", "features", "segment", "observed_at"]
     pts = usable.select("point_id", "dataset_id", "dim", "features", "segment", "observed_at")
-    return score_with_packed(pts, packed)
+    wide_rows = (
+        comps.where(F.col("dim") >= WIDE_DIM)
+        .select("model_id", "dataset_id", "component", "weight", "mean", "sigma")
+        .collect()
+    )
+    by_model: dict = {}
+    for r in wide_rows:
+        by_model.setdefault(int(r["model_id"]), []).append(r.asDict())
+    wide = {mid: (rows[0]["dataset_id"], mixture_from_rows(rows)) for mid, rows in by_model.items()}
+    if not wide or not fits_in_tasks(wide):
+        packed = packed_models(comps).drop("dim")
+        return score_with_packed(pts, packed)
+    narrow = packed_models(comps.where(F.col("dim") < WIDE_DIM)).drop("dim")
+    out_cols = pass_cols[:1] + ["model_id"] + pass_cols[1:] + ["dim", "responsibilities", "log_likelihood", "cluster"]
+    a = score_with_packed(pts, narrow).select(*out_cols)
+    b = score_wide(pts, wide, pass_cols).join(
+        small_side(comps.select("model_id", "dim").distinct()), "model_id"
+    ).select(*out_cols)
+    return a.unionByName(b)
 
 
 def total_log_likelihood(usable: DataFrame, models_df: DataFrame, datasets_df: DataFrame) -> DataFrame:

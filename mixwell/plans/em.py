@@ -123,32 +123,60 @@ PARTIAL_SCHEMA = T.StructType(
 DRIVER_REDUCE_MAX_VALUES = 2_000_000
 
 
-def _make_pass_fn(by_group: dict):
+def arrow_vectors(batch, column: str = "features"):
+    """(offsets, lengths, values) of a list<double> column, without copies."""
+    arr = batch.column(column)
+    offsets = np.asarray(arr.offsets)
+    values = np.asarray(arr.values, dtype=float)
+    return offsets, np.diff(offsets), values
+
+
+def gather_rows(offsets, values, rows: np.ndarray, d: int) -> np.ndarray:
+    """The (len(rows), d) matrix of the given rows' vectors."""
+    return values[offsets[rows][:, None] + np.arange(d)[None, :]]
+
+
+def _make_pass_fn(by_group: dict, hard: bool = False):
     """Task function: fold a partition's points into EM sums per fit.
 
     ``by_group`` maps a point group to the fits that use it, so fits that
     share points (seeds, requests on one point set) share the scan and the
-    stacked batch instead of copying rows.
+    batch instead of copying rows.  Vectors are read straight from the
+    Arrow buffers.  With ``hard`` the moments use one-hot weights of the
+    most likely component instead of responsibilities.
     """
+    import pyarrow as pa
 
     def run(batches):
         acc: dict = {}
-        for pdf in batches:
-            if pdf.empty:
+        for batch in batches:
+            if batch.num_rows == 0:
                 continue
-            for grp, g in pdf.groupby("_group", sort=False):
+            groups = np.asarray(batch.column("_group"), dtype=np.int64)
+            offsets, lens, values = arrow_vectors(batch)
+            for grp in np.unique(groups):
                 fits = by_group.get(int(grp))
                 if not fits:
                     continue
-                x = np.stack(g["features"].to_numpy()).astype(float)
+                rows = np.nonzero(groups == grp)[0]
+                d0 = fits[0][1]["d"]
+                rows = rows[lens[rows] == d0]
+                if rows.size == 0:
+                    continue
+                x = gather_rows(offsets, values, rows, d0)
                 for key, fac in fits:
                     k, d = fac["k"], fac["d"]
-                    ll, r, _ = mixture_scores(x, fac)
+                    ll, r, lt = mixture_scores(x, fac)
+                    label = np.argmax(lt, axis=1)
+                    if hard:
+                        r = np.zeros_like(r)
+                        r[np.arange(len(label)), label] = 1.0
                     a = acc.get(key)
                     if a is None:
-                        a = acc[key] = [0.0, 0.0, np.zeros(k), np.zeros((k, d)), np.zeros((k, d, d))]
+                        a = acc[key] = [0.0, 0.0, np.zeros(k), np.zeros((k, d)), np.zeros((k, d, d)), np.zeros(k)]
                     a[0] += x.shape[0]
                     a[1] += float(ll.sum())
+                    a[5] += np.bincount(label, minlength=k)
                     for j, c in enumerate(fac["comps"]):
                         y = x - c["mean"]
                         rj = r[:, j]
@@ -157,26 +185,32 @@ def _make_pass_fn(by_group: dict):
                         a[4][j] += (y * rj[:, None]).T @ y
         if acc:
             keys = list(acc)
-            flats = [np.concatenate([[a[0], a[1]], a[2], a[3].ravel(), a[4].ravel()]).tolist() for a in acc.values()]
-            yield pd.DataFrame({"_key": np.array(keys, dtype=np.int64), "_sums": flats})
+            flats = [np.concatenate([[a[0], a[1]], a[2], a[3].ravel(), a[4].ravel(), a[5]]) for a in acc.values()]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.array(keys, dtype=np.int64)), pa.array([f.tolist() for f in flats], type=pa.list_(pa.float64()))],
+                names=["_key", "_sums"],
+            )
 
     return run
 
 
-def em_pass(points: DataFrame, models: dict, groups: dict | None = None) -> dict:
-    """One pass: for each fit key, (n, LL of the model, S0, S1, S2).
+def em_pass(points: DataFrame, models: dict, groups: dict | None = None, hard: bool = False,
+            partitions: int | None = None) -> dict:
+    """One pass: for each fit key, (n, LL of the model, S0, S1, S2, n_hard).
 
     ``points`` has ``_group, features``; ``groups`` maps each fit key to
-    its point group (the key itself when omitted).
+    its point group (the key itself when omitted).  S0, S1 and S2 use
+    responsibilities, or hard one-hot weights with ``hard``.
     """
+    ship_package(points.sparkSession)
     by_group: dict = {}
     for key, m in models.items():
         grp = int(groups[key]) if groups else int(key)
         by_group.setdefault(grp, []).append((int(key), factor_mixture(m)))
     src = points.where(F.col("_group").isin(list(by_group))).select("_group", "features")
-    partial = src.mapInPandas(_make_pass_fn(by_group), PARTIAL_SCHEMA)
-    sizes = {int(k): 2 + m.k + m.k * m.d + m.k * m.d * m.d for k, m in models.items()}
-    bound = src.rdd.getNumPartitions() * sum(sizes.values())
+    partial = src.mapInArrow(_make_pass_fn(by_group, hard), PARTIAL_SCHEMA)
+    sizes = {int(k): 2 + 2 * m.k + m.k * m.d + m.k * m.d * m.d for k, m in models.items()}
+    bound = (partitions or src.rdd.getNumPartitions()) * sum(sizes.values())
     got: dict = {}
     if bound <= DRIVER_REDUCE_MAX_VALUES:
         for row in partial.collect():
@@ -200,7 +234,8 @@ def em_pass(points: DataFrame, models: dict, groups: dict | None = None) -> dict
             "ll": float(flat[1]),
             "s0": flat[2 : 2 + k],
             "s1": flat[2 + k : 2 + k + k * d].reshape(k, d),
-            "s2": flat[2 + k + k * d :].reshape(k, d, d),
+            "s2": flat[2 + k + k * d : 2 + k + k * d + k * d * d].reshape(k, d, d),
+            "n_hard": flat[2 + k + k * d + k * d * d :],
         }
     return out
 
@@ -282,12 +317,13 @@ def fit_many(
         state[key] = st
     results: dict = {}
     cached = prepare_points(points)
+    n_parts = cached.rdd.getNumPartitions()
     try:
         while True:
             active = {k: s["model"] for k, s in state.items() if k not in results}
             if not active:
                 break
-            sums = em_pass(cached, active, groups)
+            sums = em_pass(cached, active, groups, partitions=n_parts)
             for key, s in sums.items():
                 st = state[key]
                 c = cfg(key)

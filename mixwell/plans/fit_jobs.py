@@ -5,7 +5,8 @@ from __future__ import annotations
 import json
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -125,8 +126,12 @@ def fit_best_of_seeds(spark: SparkSession, root: str, dataset_id: int = 101, k:
 
 
 def fit_mixture_any_init(spark: SparkSession, root: str, dataset_id: int = 101, k: int = 3) -> DataFrame:
-    """A good K-component fit: best of several seeds, polished to an EM fixed point."""
-    res = _seeded(spark, root, dataset_id, k, range(1, 9), FitSettings(8, 1000, 0.0))
+    """A good K-component fit: best of several seeds, run to an EM fixed point.
+
+    The restarts use a much stricter stop (gain below 1e-12 of the first
+    gain) so that one more EM step changes nothing that matters.
+    """
+    res = _seeded(spark, root, dataset_id, k, range(1, 9), FitSettings(12, 5000, 0.0))
     _, best = best_of_seeds(res)
     rows = [] if best is None else fit_rows(best)
     schema = T.StructType([f for f in FIT_FIELDS if f.name not in ("iterations", "converged")])
@@ -236,41 +241,68 @@ def resume_fit_after_stop(spark: SparkSession, root: str, dataset_id: int = 101,
     return fit_frame(spark, res)
 
 
+def row_validity(points: DataFrame) -> DataFrame:
+    """Each feed row with the arrival days during which it is its point's current row.
+
+    A row is current from its arrival day until the day its point_id next
+    arrives (exclusive), so the usable points as of the end of day D are
+    the usable rows with ``from_day <= D < to_day``.  The window runs per
+    point_id, whose groups hold only a point's few deliveries.
+    """
+    w = Window.partitionBy("point_id").orderBy("arrived_at")
+    return (
+        points.withColumn("from_day", F.to_date("arrived_at"))
+        .withColumn("to_day", F.to_date(F.lead("arrived_at").over(w)))
+    )
+
+
 def daily_warm_refit(spark: SparkSession, root: str, dataset_id: int = 101, k: int = 3, seed: int = 1,
                      order: int = 6, max_iter: int = 1000, state_path: str | None = None) -> DataFrame:
     """Refit after each arrival day, warm-starting from the previous day's model.
 
-    Each finished day's model is committed to a versioned table tagged
-    with the date; a restart skips finished days and continues from the
-    last one's model.
+    The points as of each day come from one pass that dates every row's
+    time as its point's current row; each day's fit then reads only the
+    rows current at the end of that day.  Each finished day's model is
+    committed to a versioned table tagged with the date; a restart skips
+    finished days and continues from the last one's model.
     """
     table = VersionedTable(spark, state_path or fresh_folder(spark, f"daily_refit/{dataset_id}"))
-    raw = tb.points(spark, root).where(F.col("dataset_id") == dataset_id)
     ds = tb.datasets(spark, root)
-    days = [r[0] for r in raw.select(F.to_date("arrived_at").alias("d")).distinct().orderBy("d").collect()]
+    dated = P.usability(row_validity(tb.points(spark, root)), ds.select("dataset_id", "dim"))
+    dated = (
+        dated.where(F.col("problem").isNull() & (F.col("dataset_id") == dataset_id))
+        .select("point_id", "features", "from_day", "to_day")
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    )
+    days = [r[0] for r in tb.points(spark, root).select(F.to_date("arrived_at").alias("d")).distinct().orderBy("d").collect()]
     schema = T.StructType([T.StructField("arrival_date", T.DateType())] + FIT_FIELDS)
     prev: Mixture | None = None
-    for day in days:
-        tag = day.isoformat()
-        done = table.read(tag)
-        if done is not None:
-            rows = done.collect()
-            if rows:
-                prev = mixture_from_rows([r.asDict() for r in rows])
-            continue
-        upto = raw.where(F.to_date("arrived_at") <= F.lit(day))
-        pts = P.usable_points(upto, ds).select("point_id", "features")
-        if prev is None:
-            res = fit_points(pts, k, seed, "point_id", FitSettings(order, max_iter, 0.0))
-            if res is None:
+    try:
+        for day in days:
+            tag = day.isoformat()
+            done = table.read(tag)
+            if done is not None:
+                rows = done.collect()
+                if rows:
+                    prev = mixture_from_rows([r.asDict() for r in rows])
                 continue
-        else:
-            res = fit_points(pts, k, settings=FitSettings(order, max_iter, 0.0), start=prev)
-        if res.status != "ok":
-            break
-        rows = [tuple([day] + [r[f.name] for f in FIT_FIELDS]) for r in fit_rows(res)]
-        table.write(spark.createDataFrame(rows, schema).coalesce(1), tag)
-        prev = res.model
+            d = F.lit(day)
+            pts = dated.where((F.col("from_day") <= d) & (F.col("to_day").isNull() | (F.col("to_day") > d))).select(
+                "point_id", "features"
+            )
+            if prev is None:
+                res = fit_points(pts, k, seed, "point_id", FitSettings(order, max_iter, 0.0))
+                if res is None:
+                    continue
+            else:
+                res = fit_points(pts, k, settings=FitSettings(order, max_iter, 0.0), start=prev)
+            if res.status != "ok":
+                break
+            rows = [tuple([day] + [r[f.name] for f in FIT_FIELDS]) for r in fit_rows(res)]
+            table.write(spark.createDataFrame(rows, schema).coalesce(1), tag)
+            prev = res.model
+    finally:
+        dated.unpersist()
     frames = [table.read(v[1]) for v in table.versions()]
     if not frames:
         return spark.createDataFrame([], schema)
@@ -298,6 +330,25 @@ def sample_mixture(spark: SparkSession, root: str, model_id: int = 7001, n: int
     return SM.sample_mixture(spark, n, m.weights, m.means, m.covs, seed)
 
 
+def safe_relative_path(path: str, request_id) -> str:
+    """A request's output folder kept inside the output root.
+
+    Drops empty, '.' and '..' parts and shortens any part too long for a
+    file system (keeping a hash of it), so every request writes its own
+    folder under the root.
+    """
+    import hashlib
+
+    parts = []
+    for part in str(path or "").replace("\\", "/").split("/"):
+        if part in ("", ".", ".."):
+            continue
+        if len(part) > 100:
+            part = part[:60] + "-" + hashlib.sha1(part.encode("utf-8")).hexdigest()[:16]
+        parts.append(part)
+    return "/".join(parts) or f"request-{request_id}"
+
+
 REQUEST_SCHEMA = T.StructType(
     [T.StructField("request_id", T.LongType()), T.StructField("status", T.StringType())] + FIT_FIELDS
 )
@@ -375,7 +426,7 @@ def run_fit_requests(spark: SparkSession, root: str, output_root: str | None = N
             continue
         for x in fit_rows(fr):
             rows.append((rid, "ok") + tuple(x[f.name] for f in FIT_FIELDS))
-        dest = f"{out_root}/{r['output_path']}"
+        dest = f"{out_root}/{safe_relative_path(r['output_path'], rid)}"
         model_table(spark, fr.model).write.mode("overwrite").parquet(f"{dest}/model")
         pts = usable.where(F.col("dataset_id") == r["dataset_id"]).select("point_id", "features")
         label_with(pts, fr.model).select("point_id", "cluster").write.mode("overwrite").parquet(f"{dest}/labels")

@@ -107,40 +107,52 @@ MSTEP_SCHEMA = (
 )
 
 
-def m_step_moments(usable: DataFrame, mdl: DataFrame, ds: DataFrame) -> DataFrame:
-    """Per (model, component): n_soft (``w``), N, weighted mean and cov, and LL.
+def model_pass(usable: DataFrame, mdl: DataFrame, ds: DataFrame, hard: bool = False):
+    """One scoring pass of every valid model over its point set's usable points.
 
-    All valid models are scored in one EM pass over the usable points
-    (grouped by point set); only the models' sums reach the driver.
+    Returns (models, sums) keyed by model_id; see ``em_pass``.  The points
+    are read once, grouped by point set; only sums reach the driver.
     """
     from mixwell.plans.em import em_pass
     from mixwell.plans.fitting import mixture_from_rows
 
-    spark = usable.sparkSession
     comps = M.valid_components(mdl, ds).select("model_id", "dataset_id", "component", "weight", "mean", "sigma").collect()
     by_model: dict = {}
     for r in comps:
         by_model.setdefault(int(r["model_id"]), []).append(r.asDict())
     models = {mid: mixture_from_rows(rows) for mid, rows in by_model.items()}
     groups = {mid: int(rows[0]["dataset_id"]) for mid, rows in by_model.items()}
+    if not models:
+        return models, {}
+    pts = usable.select(F.col("dataset_id").alias("_group"), "features")
+    return models, em_pass(pts, models, groups, hard=hard)
+
+
+def _moment_rows(models: dict, sums: dict) -> list:
     rows = []
-    if models:
-        pts = usable.select(F.col("dataset_id").alias("_group"), "features")
-        sums = em_pass(pts, models, groups)
-        for mid, s in sums.items():
-            if s["n"] == 0:
-                continue
-            m = models[mid]
-            for j in range(m.k):
-                s0 = float(s["s0"][j])
-                mean = cov = None
-                if s0 > 0:
-                    delta = s["s1"][j] / s0
-                    mean = [float(v) for v in m.means[j] + delta]
-                    c = s["s2"][j] / s0 - np.outer(delta, delta)
-                    cov = [[float(v) for v in row] for row in 0.5 * (c + c.T)]
-                rows.append((mid, j, s0, int(s["n"]), mean, cov, float(s["ll"])))
-    return spark.createDataFrame(rows, MSTEP_SCHEMA)
+    for mid, s in sums.items():
+        if s["n"] == 0:
+            continue
+        m = models[mid]
+        for j in range(m.k):
+            s0 = float(s["s0"][j])
+            mean = cov = None
+            if s0 > 0:
+                delta = s["s1"][j] / s0
+                mean = [float(v) for v in m.means[j] + delta]
+                c = s["s2"][j] / s0 - np.outer(delta, delta)
+                cov = [[float(v) for v in row] for row in 0.5 * (c + c.T)]
+            rows.append((mid, j, s0, int(s["n"]), mean, cov, float(s["ll"])))
+    return rows
+
+
+def m_step_moments(usable: DataFrame, mdl: DataFrame, ds: DataFrame) -> DataFrame:
+    """Per (model, component): n_soft (``w``), N, weighted mean and cov, and LL.
+
+    All valid models are scored in one EM pass over the usable points.
+    """
+    models, sums = model_pass(usable, mdl, ds)
+    return usable.sparkSession.createDataFrame(_moment_rows(models, sums), MSTEP_SCHEMA)
 
 
 def mixture_weights(spark: SparkSession, root: str) -> DataFrame:
@@ -184,36 +196,42 @@ def _component_list(mdl: DataFrame, ds: DataFrame) -> DataFrame:
 
 
 def cluster_sizes(spark: SparkSession, root: str) -> DataFrame:
-    """Points per component by hard label and by summed responsibility."""
+    """Points per component by hard label and by summed responsibility.
+
+    One pass over the usable points gives both counts for every model.
+    """
     usable, mdl, ds = _inputs(spark, root)
-    scored = S.score_and_label(usable, mdl, ds)
-    hard = scored.groupBy("model_id", F.col("cluster").alias("component")).agg(F.count(F.lit(1)).alias("n_hard"))
-    soft = _soft(scored).groupBy("model_id", "component").agg(F.sum("r").alias("n_soft"))
-    comps = _component_list(mdl, ds)
-    return (
-        comps.join(hard, ["model_id", "component"], "left")
-        .join(soft, ["model_id", "component"], "left")
-        .select(
-            "model_id",
-            "component",
-            F.coalesce("n_hard", F.lit(0).cast("bigint")).alias("n_hard"),
-            F.coalesce("n_soft", F.lit(0.0)).alias("n_soft"),
-        )
-    )
+    models, sums = model_pass(usable, mdl, ds)
+    rows = []
+    for mid, m in models.items():
+        s = sums.get(mid)
+        for j in range(m.k):
+            n_hard = int(round(s["n_hard"][j])) if s else 0
+            n_soft = float(s["s0"][j]) if s else 0.0
+            rows.append((mid, j, n_hard, n_soft))
+    return spark.createDataFrame(rows, "model_id long, component int, n_hard long, n_soft double")
 
 
 def cluster_profiles(spark: SparkSession, root: str) -> DataFrame:
-    """Count, centre and population covariance of each hard cluster."""
+    """Count, centre and population covariance of each hard cluster.
+
+    One pass with one-hot weights on the most likely component; sums are
+    taken around the component's model mean, so large offsets keep their
+    precision.
+    """
     usable, mdl, ds = _inputs(spark, root)
-    scored = S.score_and_label(usable, mdl, ds).select("model_id", F.col("cluster").alias("component"), "features")
-    mom = group_moments(scored, ["model_id", "component"])
-    comps = _component_list(mdl, ds)
-    return comps.join(mom, ["model_id", "component"], "left").select(
-        "model_id",
-        "component",
-        F.coalesce("n", F.lit(0).cast("bigint")).alias("n_points"),
-        "mean",
-        "cov",
+    models, sums = model_pass(usable, mdl, ds, hard=True)
+    moments = {(r[0], r[1]): r for r in _moment_rows(models, sums)}
+    rows = []
+    for mid, m in models.items():
+        for j in range(m.k):
+            r = moments.get((mid, j))
+            if r is None or r[2] == 0:
+                rows.append((mid, j, 0, None, None))
+            else:
+                rows.append((mid, j, int(round(r[2])), r[4], r[5]))
+    return spark.createDataFrame(
+        rows, "model_id long, component int, n_points long, mean array<double>, cov array<array<double>>"
     )
 
 
