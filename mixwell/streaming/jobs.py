@@ -111,6 +111,8 @@ def score_points_stream(spark: SparkSession, landing: str, models_df: DataFrame,
     """
     results = VersionedTable(spark, f"{out}/results")
     packed = M.packed_models(M.valid_components(models_df, datasets_df)).drop("dim")
+    if packed.count() == 0:
+        return _empty(spark, "point_id long, responsibilities array<double>, log_likelihood double, cluster int")
     cat = datasets_df.select("dataset_id", "dim")
     cols = ["point_id", "responsibilities", "log_likelihood", "cluster"]
     src = read_stream(spark, landing, POINT_SCHEMA, files_per_batch)
@@ -152,6 +154,8 @@ def cluster_counts_stream(spark: SparkSession, landing: str, models_df: DataFram
     """
     counts = VersionedTable(spark, f"{out}/counts")
     packed = M.packed_models(M.valid_components(models_df, datasets_df)).drop("dim")
+    if packed.count() == 0:
+        return _empty(spark, "window_start timestamp_ntz, cluster int, n_points long")
     delay = f"{int(late_after_hours * 60 + 30)} minutes"
     src = read_stream(spark, landing, POINT_SCHEMA, files_per_batch)
     on_time = src.where(F.col("arrived_at") <= F.col("observed_at") + F.expr(f"INTERVAL {int(late_after_hours * 60)} MINUTES"))
@@ -193,6 +197,8 @@ def low_likelihood_alerts_stream(spark: SparkSession, landing: str, models_df: D
     dropped within a watermark on arrived_at.
     """
     packed = M.packed_models(M.valid_components(models_df, datasets_df)).drop("dim")
+    if packed.count() == 0:
+        return _empty(spark, "point_id long, arrived_at timestamp_ntz, log_likelihood double")
     src = read_stream(spark, landing, POINT_SCHEMA, files_per_batch)
     rows = (
         _usable_alone(src, datasets_df)
@@ -223,6 +229,8 @@ def online_em_stream(spark: SparkSession, landing: str, start, datasets_df: Data
     from mixwell.plans.em import Mixture, em_pass
 
     models = VersionedTable(spark, f"{out}/models")
+    if start is None:
+        return _empty(spark, "batch_id long, n_seen long, component int, weight double, mean array<double>, cov array<array<double>>")
     schema = "batch_id long, n_seen long, component int, weight double, mean array<double>, cov array<array<double>>, stats string"
 
     def current():
