@@ -18,14 +18,16 @@ from mixwell.sources.tables import dims
 POINT_COLUMNS = ["point_id", "dataset_id", "segment", "features", "observed_at", "arrived_at"]
 
 
-def latest_rows(points: DataFrame) -> DataFrame:
+def latest_rows(points: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """The latest-arrived row of every point_id, columns unchanged.
 
-    A hash aggregate with map-side partial aggregation: each task keeps one
+    An aggregate with map-side partial aggregation: each task keeps one
     row per point_id it sees, so re-deliveries never reach the shuffle.
     Rows equal in (point_id, arrived_at) are identical, so ties are moot.
+    ``columns`` limits the carried columns so the scan reads only those.
     """
-    row = F.struct(*[F.col(c) for c in POINT_COLUMNS])
+    cols = columns or POINT_COLUMNS
+    row = F.struct(*[F.col(c) for c in cols])
     return (
         points.groupBy("point_id")
         .agg(F.max_by(row, F.col("arrived_at")).alias("r"))
@@ -59,12 +61,19 @@ def clean_points(points: DataFrame, datasets_df: DataFrame) -> DataFrame:
     )
 
 
-def usable_points(points: DataFrame, datasets_df: DataFrame) -> DataFrame:
-    """Usable points with their dimension: ``point_id, dataset_id, dim, ...``."""
+def usable_points(points: DataFrame, datasets_df: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Usable points with their dimension: ``point_id, dataset_id, dim, ...``.
+
+    ``columns`` names the feed columns to keep (point_id, dataset_id and
+    features are always kept); the rest are pruned from the scan.
+    """
+    cols = POINT_COLUMNS if columns is None else list(
+        dict.fromkeys(["point_id", "dataset_id", "features"] + list(columns))
+    )
     return (
-        usability(latest_rows(points), datasets_df)
+        usability(latest_rows(points, cols), datasets_df)
         .where(F.col("problem").isNull())
-        .select(*POINT_COLUMNS, "dim")
+        .select(*cols, "dim")
     )
 
 

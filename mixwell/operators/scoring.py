@@ -145,8 +145,9 @@ def score_and_label(usable: DataFrame, models_df: DataFrame, datasets_df: DataFr
     from mixwell.plans.fitting import mixture_from_rows
 
     comps = valid_components(models_df, datasets_df)
-    pass_cols = ["point_id", "dataset_id", "features", "segment", "observed_at"]
-    pts = usable.select("point_id", "dataset_id", "dim", "features", "segment", "observed_at")
+    extra = [c for c in ("segment", "observed_at") if c in usable.columns]
+    pass_cols = ["point_id", "dataset_id", "features"] + extra
+    pts = usable.select("point_id", "dataset_id", "dim", "features", *extra)
     wide_rows = (
         comps.where(F.col("dim") >= WIDE_DIM)
         .select("model_id", "dataset_id", "component", "weight", "mean", "sigma")

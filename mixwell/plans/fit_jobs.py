@@ -30,7 +30,7 @@ from mixwell.sources import tables as tb
 
 
 def _usable(spark: SparkSession, root: str) -> DataFrame:
-    return P.usable_points(tb.points(spark, root), tb.datasets(spark, root))
+    return P.usable_points(tb.points(spark, root), tb.datasets(spark, root), [])
 
 
 def _dataset_points(spark: SparkSession, root: str, dataset_id: int) -> DataFrame:
@@ -147,7 +147,7 @@ def fit_per_dataset(spark: SparkSession, root: str, k: int = 3, order: int = 6,
                     max_iter: int = 1000) -> DataFrame:
     """One independent fit per point set, all advancing in the same passes."""
     ds = tb.datasets(spark, root)
-    u = P.usable_points(tb.points(spark, root), ds).select(
+    u = P.usable_points(tb.points(spark, root), ds, []).select(
         F.col("dataset_id").alias("_key"), F.col("dataset_id").alias("_group"), "point_id", "features"
     )
     starts, _ = sampled_starts(u, k, seed, "point_id")
@@ -369,7 +369,7 @@ def run_fit_requests(spark: SparkSession, root: str, output_root: str | None = N
     mdl = tb.models(spark, root)
     status_df = M.validate_models(mdl, ds).collect()
     model_status = {r["model_id"]: (r["status"], r["dataset_id"], r["n_components"]) for r in status_df}
-    usable = P.usable_points(tb.points(spark, root), ds)
+    usable = P.usable_points(tb.points(spark, root), ds, [])
     counts = {r["dataset_id"]: r["n"] for r in usable.groupBy("dataset_id").agg(F.count(F.lit(1)).alias("n")).collect()}
 
     status, plan = {}, {}

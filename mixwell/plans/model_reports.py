@@ -20,10 +20,11 @@ from mixwell.session import small_side
 from mixwell.sources import tables as tb
 
 
-def _inputs(spark: SparkSession, root: str):
+def _inputs(spark: SparkSession, root: str, columns: list[str] | None = None):
+    """Usable points (only the named extra columns), models and catalogue."""
     ds = tb.datasets(spark, root)
     mdl = tb.models(spark, root)
-    usable = P.usable_points(tb.points(spark, root), ds)
+    usable = P.usable_points(tb.points(spark, root), ds, columns or [])
     return usable, mdl, ds
 
 
@@ -292,20 +293,20 @@ def normalised_segment(col: str = "segment"):
     return F.lower(F.regexp_replace(F.col(col), r"^\s+|\s+$", ""))
 
 
-def _one_model(spark: SparkSession, root: str, model_id: int):
-    usable, mdl, ds = _inputs(spark, root)
+def _one_model(spark: SparkSession, root: str, model_id: int, columns: list[str]):
+    usable, mdl, ds = _inputs(spark, root, columns)
     return S.score_and_label(usable, mdl.where(F.col("model_id") == model_id), ds)
 
 
 def segment_cluster_counts(spark: SparkSession, root: str, model_id: int = 7001) -> DataFrame:
     """Sites against hard clusters of one model: points per (site, cluster)."""
-    scored = _one_model(spark, root, model_id)
+    scored = _one_model(spark, root, model_id, ["segment"])
     return scored.groupBy(normalised_segment().alias("segment"), "cluster").agg(F.count(F.lit(1)).alias("n_points"))
 
 
 def weekly_likelihood_drift(spark: SparkSession, root: str, model_id: int = 7001, threshold: float = -25.0) -> DataFrame:
     """Mean point log-likelihood per observation week under a fixed model."""
-    scored = _one_model(spark, root, model_id)
+    scored = _one_model(spark, root, model_id, ["observed_at"])
     return scored.groupBy(F.date_trunc("week", "observed_at").alias("week_start")).agg(
         F.count(F.lit(1)).alias("n_points"),
         F.avg("log_likelihood").alias("mean_log_likelihood"),

@@ -31,8 +31,8 @@ def describe_points(spark: SparkSession, root: str) -> DataFrame:
     return P.describe_points(tb.points(spark, root), tb.datasets(spark, root))
 
 
-def usable(spark: SparkSession, root: str) -> DataFrame:
-    return P.usable_points(tb.points(spark, root), tb.datasets(spark, root))
+def usable(spark: SparkSession, root: str, columns: list[str] | None = None) -> DataFrame:
+    return P.usable_points(tb.points(spark, root), tb.datasets(spark, root), columns or [])
 
 
 def duplicate_vectors(spark: SparkSession, root: str) -> DataFrame:
@@ -72,7 +72,7 @@ def entropy_of_groups(moments: DataFrame, keys: list[str], d_col=None) -> DataFr
 
 def gaussian_entropy_by_group(spark: SparkSession, root: str) -> DataFrame:
     """Entropy of the Gaussian fitted to each site group of each point set."""
-    u = usable(spark, root).withColumn("segment", normalised_segment())
+    u = usable(spark, root, ["segment"]).withColumn("segment", normalised_segment())
     return entropy_of_groups(group_moments(u, ["dataset_id", "segment"]), ["dataset_id", "segment"])
 
 

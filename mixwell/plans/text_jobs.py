@@ -69,7 +69,7 @@ def write_model_text(spark: SparkSession, root: str, out: str | None = None) ->
 
 def _labelled_for_model(spark: SparkSession, root: str, model_id: int) -> DataFrame:
     ds = tb.datasets(spark, root)
-    usable = P.usable_points(tb.points(spark, root), ds)
+    usable = P.usable_points(tb.points(spark, root), ds, [])
     mdl = tb.models(spark, root).where(F.col("model_id") == model_id)
     return S.score_and_label(usable, mdl, ds)
 
