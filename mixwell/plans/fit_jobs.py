@@ -25,7 +25,7 @@ from mixwell.plans.fitting import (
     sampled_starts,
 )
 from mixwell.plans.state import VersionedTable
-from mixwell.session import fresh_folder, job_folder, small_side
+from mixwell.session import data_tag, fresh_folder, job_folder, small_side
 from mixwell.sources import tables as tb
 
 
@@ -201,7 +201,8 @@ def resume_fit_after_stop(spark: SparkSession, root: str, dataset_id: int = 101,
     uninterrupted run.  ``stop_after`` simulates a stop after that many
     iterations (for tests).
     """
-    table = VersionedTable(spark, state_path or job_folder(spark, f"resumable_fit/{dataset_id}-{k}-{order}-{seed}-{max_iter}"))
+    name = f"resumable_fit/{data_tag(root)}/{dataset_id}-{k}-{order}-{seed}-{max_iter}"
+    table = VersionedTable(spark, state_path or job_folder(spark, name))
     pts = _dataset_points(spark, root, dataset_id).withColumn("_key", F.lit(0).cast("long"))
     pts = pts.withColumn("_group", F.lit(0).cast("long"))
     resume = None
@@ -266,7 +267,8 @@ def daily_warm_refit(spark: SparkSession, root: str, dataset_id: int = 101, k: i
     committed to a versioned table tagged with the date; a restart skips
     finished days and continues from the last one's model.
     """
-    table = VersionedTable(spark, state_path or fresh_folder(spark, f"daily_refit/{dataset_id}"))
+    name = f"daily_refit/{data_tag(root)}/{dataset_id}-{k}-{seed}-{order}-{max_iter}"
+    table = VersionedTable(spark, state_path or job_folder(spark, name))
     ds = tb.datasets(spark, root)
     dated = P.usability(row_validity(tb.points(spark, root)), ds.select("dataset_id", "dim"))
     dated = (

@@ -48,23 +48,27 @@ def file_load_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def write_model_text(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Every valid model in the text layout, one file per model.
+    """Every valid model in the text layout, one text file per model.
 
-    Lines are written under ``<out>/model_id=<id>/`` (replacing older
-    output) and the written files are read back as ``model_id, line_no,
-    line`` so the result is exactly what was stored.
+    Each model's lines go to ``<out>/text/model_id=<id>/`` in line order
+    (a model has only 1 + K(1 + d) lines, so one task writes each), and
+    the numbered lines to ``<out>/table``; both replace older output.
+    Returns the stored table: model_id, line_no, line.
     """
     comps = M.valid_components(tb.models(spark, root), tb.datasets(spark, root))
     lines = model_lines(comps.select("model_id", "component", "weight", "mean", "sigma"), ["model_id"])
     path = out or fresh_folder(spark, "model_text")
+    lines.write.mode("overwrite").parquet(f"{path}/table")
+    stored = spark.read.parquet(f"{path}/table")
     (
-        lines.repartition("model_id")
+        stored.repartition("model_id")
         .sortWithinPartitions("model_id", "line_no")
+        .select("model_id", F.col("line").alias("value"))
         .write.mode("overwrite")
         .partitionBy("model_id")
-        .parquet(path)
+        .text(f"{path}/text")
     )
-    return spark.read.parquet(path).select(F.col("model_id").cast("long"), "line_no", "line")
+    return stored.select(F.col("model_id").cast("long"), "line_no", "line")
 
 
 def _labelled_for_model(spark: SparkSession, root: str, model_id: int) -> DataFrame:

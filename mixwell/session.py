@@ -38,6 +38,13 @@ def job_folder(spark: SparkSession, name: str) -> str:
     return f"{state_root(spark)}/mixwell/{name}"
 
 
+def data_tag(root: str) -> str:
+    """A short stable tag of a data folder, to keep per-input state apart."""
+    import hashlib
+
+    return hashlib.sha1(root.rstrip("/").encode("utf-8")).hexdigest()[:12]
+
+
 def fresh_folder(spark: SparkSession, name: str) -> str:
     """A new, unused sub-folder of the state root for one run of a job."""
     return f"{job_folder(spark, name)}/run-{uuid.uuid4().hex[:12]}"

@@ -55,3 +55,18 @@ def test_text_output_keeps_every_partition(spark):
     numbered = number_rows(df, ["id"], start=5, name="line_no").collect()
     assert sorted(r["line_no"] for r in numbered) == list(range(5, 125))
     assert all(r["line_no"] == r["id"] + 5 for r in numbered)
+
+
+def test_label_table_merge_inserts_updates_deletes_once(spark):
+    from mixwell.plans.label_table import merge_labels
+    from mixwell.plans.state import VersionedTable
+
+    table = VersionedTable(spark, tempfile.mkdtemp(prefix="labels-"))
+    first = spark.createDataFrame([(1, 10, 0), (1, 11, 1), (1, 12, 2)], "model_id long, point_id long, cluster int")
+    assert merge_labels(spark, first, table, "a") == {"inserted": 3, "updated": 0, "deleted": 0}
+    # point 12 became unusable, point 11 moved to cluster 0, point 13 arrived
+    second = spark.createDataFrame([(1, 10, 0), (1, 11, 0), (1, 13, 1)], "model_id long, point_id long, cluster int")
+    assert merge_labels(spark, second, table, "b") == {"inserted": 1, "updated": 1, "deleted": 1}
+    assert merge_labels(spark, second, table, "c") == {"inserted": 0, "updated": 0, "deleted": 0}
+    assert table.tags() == ["a", "b"]
+    assert sorted(tuple(r) for r in table.read().collect()) == [(1, 10, 0), (1, 11, 0), (1, 13, 1)]
