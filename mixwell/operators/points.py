@@ -77,11 +77,6 @@ def usable_points(points: DataFrame, datasets_df: DataFrame, columns: list[str]
     )
 
 
-def rows_usable_alone(points: DataFrame, datasets_df: DataFrame) -> DataFrame:
-    """Rows that pass the usability rules by themselves (no dedup by id)."""
-    return usability(points, datasets_df).where(F.col("problem").isNull()).drop("problem")
-
-
 def describe_points(points: DataFrame, datasets_df: DataFrame) -> DataFrame:
     """Per point set: raw rows, current points and why points are unusable."""
     raw = points.groupBy("dataset_id").agg(F.count(F.lit(1)).alias("n_rows"))

@@ -16,7 +16,6 @@ from mixwell.operators import sampling as SM
 from mixwell.plans.em import FitSettings, Mixture, fit_many
 from mixwell.plans.fitting import (
     FIT_FIELDS,
-    FIT_SCHEMA,
     fit_frame,
     fit_points,
     fit_rows,

@@ -104,10 +104,4 @@ def mixture_from_rows(rows) -> Mixture:
         weights=np.array([r["weight"] for r in rows], dtype=float),
         means=np.array([r["mean"] for r in rows], dtype=float),
         covs=np.array(covs, dtype=float),
-    )
-
-
-def result_model_frame(spark: SparkSession, m: Mixture) -> DataFrame:
-    return spark.createDataFrame(
-        [(r["component"], r["weight"], r["mean"], r["cov"]) for r in model_rows(m)], T.StructType(MODEL_FIELDS)
-    )
+    )
\ No newline at end of file

@@ -12,7 +12,6 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from mixwell.functions.moments import group_moments
 from mixwell.operators import models as M
 from mixwell.operators import points as P
 from mixwell.operators import scoring as S
@@ -95,13 +94,6 @@ def total_log_likelihood(spark: SparkSession, root: str) -> DataFrame:
     return S.total_log_likelihood(*_inputs(spark, root))
 
 
-def _soft(scored: DataFrame) -> DataFrame:
-    """One row per (model, point, component) with its responsibility."""
-    return scored.select(
-        "model_id", "point_id", "features", F.posexplode("responsibilities").alias("component", "r")
-    ).withColumn("component", F.col("component").cast("int"))
-
-
 MSTEP_SCHEMA = (
     "model_id long, component int, w double, n_points long, mean array<double>, "
     "cov array<array<double>>, ll double"
@@ -192,10 +184,6 @@ def em_step(spark: SparkSession, root: str, reg_covar: float = 0.0) -> DataFrame
     )
 
 
-def _component_list(mdl: DataFrame, ds: DataFrame) -> DataFrame:
-    return M.valid_components(mdl, ds).select("model_id", "component")
-
-
 def cluster_sizes(spark: SparkSession, root: str) -> DataFrame:
     """Points per component by hard label and by summed responsibility.
 

@@ -61,32 +61,6 @@ def small_side(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     return F.broadcast(df) if n <= max_rows else df
 
 
-def null_safe_on(left: DataFrame, right: DataFrame, keys: list[str]):
-    """Join condition equal on every key, with nulls matching nulls."""
-    cond = None
-    for k in keys:
-        c = left[k].eqNullSafe(right[k])
-        cond = c if cond is None else (cond & c)
-    return cond
-
-
-def ensure_local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so plain Python can open the path."""
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-        while path.startswith("//"):
-            path = path[1:]
-    return path
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a path exists on the file system Spark uses for it."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return bool(p.getFileSystem(conf).exists(p))
-
-
 def list_dirs(spark: SparkSession, path: str) -> list[str]:
     """Names of the sub-folders of ``path`` (empty when it is missing)."""
     jvm = spark.sparkContext._jvm
