@@ -120,6 +120,9 @@ PARTIAL_SCHEMA = T.StructType(
 # Per-task sums are added on the driver when there are at most this many
 # numbers in all; beyond it Spark adds them element by element first.
 DRIVER_REDUCE_MAX_VALUES = 2_000_000
+# Largest total of model numbers (sum of K d^2 over fits) sent with the
+# tasks of one pass; more fits than this must be run in several groups.
+PASS_MAX_MODEL_VALUES = 20_000_000
 
 
 def arrow_vectors(batch, column: str = "features"):
@@ -202,6 +205,9 @@ def em_pass(points: DataFrame, models: dict, groups: dict | None = None, hard: b
     responsibilities, or hard one-hot weights with ``hard``.
     """
     ship_package(points.sparkSession)
+    total = sum(m.k * m.d * m.d for m in models.values())
+    if total > PASS_MAX_MODEL_VALUES:
+        raise ValueError(f"{len(models)} fits hold {total} model numbers; run them in smaller groups")
     by_group: dict = {}
     for key, m in models.items():
         grp = int(groups[key]) if groups else int(key)
