@@ -138,6 +138,71 @@ def gather_rows(offsets, values, rows: np.ndarray, d: int) -> np.ndarray:
     return values[offsets[rows][:, None] + np.arange(d)[None, :]]
 
 
+# Points per packed block in the cached EM input.
+BLOCK_ROWS = 4096
+
+BLOCK_SCHEMA = T.StructType(
+    [
+        T.StructField("_group", T.LongType()),
+        T.StructField("_n", T.IntegerType()),
+        T.StructField("_d", T.IntegerType()),
+        T.StructField("_block", T.BinaryType()),
+    ]
+)
+
+
+def _pack_blocks(batches):
+    """Pack each group's vectors into row-major float64 blocks.
+
+    EM reads its input once per iteration; moving a few large binary rows
+    per task to Python instead of one row per point removes the per-row
+    conversion cost from every pass.
+    """
+    import pyarrow as pa
+
+    for batch in batches:
+        if batch.num_rows == 0:
+            continue
+        groups = np.asarray(batch.column("_group"), dtype=np.int64)
+        offsets, lens, values = arrow_vectors(batch)
+        out_g, out_n, out_d, out_b = [], [], [], []
+        for grp in np.unique(groups):
+            rows_g = np.nonzero(groups == grp)[0]
+            for d in np.unique(lens[rows_g]):
+                rows = rows_g[lens[rows_g] == d]
+                for start in range(0, rows.size, BLOCK_ROWS):
+                    part = rows[start : start + BLOCK_ROWS]
+                    x = gather_rows(offsets, values, part, int(d))
+                    out_g.append(int(grp))
+                    out_n.append(int(part.size))
+                    out_d.append(int(d))
+                    out_b.append(np.ascontiguousarray(x, dtype=np.float64).tobytes())
+        if out_g:
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(out_g, pa.int64()), pa.array(out_n, pa.int32()), pa.array(out_d, pa.int32()),
+                 pa.array(out_b, pa.binary())],
+                names=["_group", "_n", "_d", "_block"],
+            )
+
+
+def group_matrices(batch):
+    """(group, points matrix) pieces of a batch, packed or one row per point."""
+    if "_block" in batch.schema.names:
+        groups = batch.column("_group").to_pylist()
+        ns = batch.column("_n").to_pylist()
+        ds = batch.column("_d").to_pylist()
+        for g, n, d, b in zip(groups, ns, ds, batch.column("_block").to_pylist()):
+            yield int(g), np.frombuffer(b, dtype=np.float64).reshape(n, d)
+        return
+    groups = np.asarray(batch.column("_group"), dtype=np.int64)
+    offsets, lens, values = arrow_vectors(batch)
+    for grp in np.unique(groups):
+        rows_g = np.nonzero(groups == grp)[0]
+        for d in np.unique(lens[rows_g]):
+            rows = rows_g[lens[rows_g] == d]
+            yield int(grp), gather_rows(offsets, values, rows, int(d))
+
+
 def _make_pass_fn(by_group: dict, hard: bool = False):
     """Task function: fold a partition's points into EM sums per fit.
 
@@ -154,18 +219,10 @@ def _make_pass_fn(by_group: dict, hard: bool = False):
         for batch in batches:
             if batch.num_rows == 0:
                 continue
-            groups = np.asarray(batch.column("_group"), dtype=np.int64)
-            offsets, lens, values = arrow_vectors(batch)
-            for grp in np.unique(groups):
-                fits = by_group.get(int(grp))
-                if not fits:
+            for grp, x in group_matrices(batch):
+                fits = by_group.get(grp)
+                if not fits or x.shape[1] != fits[0][1]["d"] or x.shape[0] == 0:
                     continue
-                rows = np.nonzero(groups == grp)[0]
-                d0 = fits[0][1]["d"]
-                rows = rows[lens[rows] == d0]
-                if rows.size == 0:
-                    continue
-                x = gather_rows(offsets, values, rows, d0)
                 for key, fac in fits:
                     k, d = fac["k"], fac["d"]
                     ll, r, lt = mixture_scores(x, fac)
@@ -212,7 +269,8 @@ def em_pass(points: DataFrame, models: dict, groups: dict | None = None, hard: b
     for key, m in models.items():
         grp = int(groups[key]) if groups else int(key)
         by_group.setdefault(grp, []).append((int(key), factor_mixture(m)))
-    src = points.where(F.col("_group").isin(list(by_group))).select("_group", "features")
+    cols = ["_group", "_n", "_d", "_block"] if "_block" in points.columns else ["_group", "features"]
+    src = points.where(F.col("_group").isin(list(by_group))).select(*cols)
     partial = src.mapInArrow(_make_pass_fn(by_group, hard), PARTIAL_SCHEMA)
     sizes = {int(k): 2 + 2 * m.k + m.k * m.d + m.k * m.d * m.d for k, m in models.items()}
     bound = (partitions or src.rdd.getNumPartitions()) * sum(sizes.values())
@@ -270,17 +328,19 @@ def m_step(m: Mixture, s: dict, reg_covar: float = 0.0) -> Mixture:
 
 
 def prepare_points(points: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Persist the ``_group, features`` rows reused by every pass.
+    """Persist the ``_group, features`` rows reused by every pass, packed.
 
     Tables written as one row group land in one partition; spread them so
-    every core takes part before the data is cached.
+    every core takes part before the data is cached.  Each task's points
+    are then packed into blocks of BLOCK_ROWS vectors per group.
     """
     sc = points.sparkSession.sparkContext
     want = min_partitions or sc.defaultParallelism
     df = points.select(F.col("_group").cast("long").alias("_group"), "features")
     if df.rdd.getNumPartitions() < want:
         df = df.repartition(want)
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
+    ship_package(points.sparkSession)
+    return df.mapInArrow(_pack_blocks, BLOCK_SCHEMA).persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def fit_many(
