@@ -8,13 +8,10 @@ from pyspark.sql import functions as F
 
 from mixwell.functions.moments import group_moments
 from mixwell.functions.vectors import LN_2PI, all_finite
-from mixwell.operators import models as M
-from mixwell.operators.scoring import score_with_packed
 from mixwell.plans.em import FitSettings
 from mixwell.plans.fitting import fit_frame, fit_points
 from mixwell.plans.labels import label_with
 from mixwell.plans.point_reports import entropy_of_groups
-from mixwell.session import small_side
 from mixwell.sources import tables as tb
 
 
@@ -105,37 +102,34 @@ def embedding_entropy_by_label(spark: SparkSession, root: str) -> DataFrame:
 
 
 def embedding_label_gaussians(spark: SparkSession, root: str) -> DataFrame:
-    """One Gaussian per label; predict the most responsible label per row."""
+    """One Gaussian per label; predict the most responsible label per row.
+
+    The per-label moments come from the distributed moments kernel; the
+    label model (one component per label, d x d each) is small, so rows
+    are scored against it with numpy in Arrow batches, using the
+    pseudo-inverse and pseudo-determinant for the singular covariances.
+    """
+    import numpy as np
+
+    from mixwell.operators.wide_scoring import score_wide
+    from mixwell.plans.em import Mixture
+
     pts = embedding_points(spark, root)
     train = pts.where(F.col("label").isNotNull())
-    mom = group_moments(train, ["label"])
-    total = train.count()
-    comps = M.with_factors(
-        mom.select(F.col("label").alias("component"), "n", "mean", F.col("cov").alias("sigma"), F.size("mean").alias("dim"))
+    mom = sorted(group_moments(train, ["label"]).collect(), key=lambda r: r["label"])
+    schema = "vec_id long, label int, predicted int, log_likelihood double"
+    if not mom:
+        return spark.createDataFrame([], schema)
+    total = float(sum(r["n"] for r in mom))
+    labels = [int(r["label"]) for r in mom]
+    model = Mixture(
+        weights=np.array([r["n"] / total for r in mom]),
+        means=np.array([r["mean"] for r in mom], dtype=float),
+        covs=np.array([r["cov"] for r in mom], dtype=float),
     )
-    comps = comps.select(
-        F.lit(0).cast("long").alias("model_id"),
-        F.lit(0).cast("long").alias("dataset_id"),
-        "dim",
-        "component",
-        F.log(F.col("n") / F.lit(float(max(total, 1)))).alias("log_weight"),
-        "mean",
-        "evecs",
-        "evals",
-        "log_pdet",
-    )
-    packed = M.packed_models(comps)
-    labels = packed.select(F.transform("comps", lambda c: c["component"]).alias("_labels"), "dataset_id")
-    scored = score_with_packed(
-        pts.withColumn("dataset_id", F.lit(0).cast("long")).withColumn("dim", F.size("features")),
-        packed.drop("dim"),
-    )
-    scored = scored.join(small_side(labels), "dataset_id")
+    src = pts.select("vec_id", "label", F.lit(0).cast("long").alias("dataset_id"), "features")
+    scored = score_wide(src, {0: (0, model)}, ["vec_id", "label"])
+    lookup = F.array(*[F.lit(v) for v in labels])
     return scored.select(
-        "vec_id",
-        "label",
-        F.element_at("_labels", F.col("cluster") + 1).alias("predicted"),
-        "log_likelihood",
+        "vec_id", "label", F.element_at(lookup, F.col("cluster") + 1).alias("predicted"), "log_likelihood"
     )
-
-
