@@ -164,7 +164,7 @@ def fit_per_dataset(spark: SparkSession, root: str, k: int = 3, order: int = 6,
     return spark.createDataFrame(rows, PER_DATASET_SCHEMA)
 
 
-def reference_compatible_labels(spark: SparkSession, root: str, dataset_id: int = 101, k: int = 3,
+def labels_from_last_e_step(spark: SparkSession, root: str, dataset_id: int = 101, k: int = 3,
                                 order: int = 6, seed: int = 1, max_iter: int = 1000) -> DataFrame:
     """Labels from the last E-step: under the model one update older than the result."""
     from mixwell.plans.labels import label_with
