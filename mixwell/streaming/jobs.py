@@ -143,49 +143,86 @@ def _usable_alone(stream: DataFrame, datasets_df: DataFrame) -> DataFrame:
     return P.usability(stream, cat).where(F.col("problem").isNull()).drop("problem")
 
 
+COUNT_STATE = (
+    "kind string, window_start timestamp_ntz, cluster int, n_points long, point_id long, observed_at timestamp_ntz"
+)
+
+
 def cluster_counts_stream(spark: SparkSession, landing: str, models_df: DataFrame, datasets_df: DataFrame, out: str,
-                          checkpoint: str, late_after_hours: float = 6.5, files_per_batch: int = 8) -> DataFrame:
+                          checkpoint: str, late_after_hours: float = 6.5, files_per_batch: int = 16) -> DataFrame:
     """Hourly counts per hard cluster by event time, late rows cut off.
 
-    A row more than ``late_after_hours`` after its observation is late;
-    the watermark on observed_at (half an hour more) bounds the state of
-    the per-point deduplication and of the open windows.  Each point_id
-    counts once, in the window and cluster of its first usable row.
+    A row more than ``late_after_hours`` after its observation is late.
+    Each point_id counts once, in the hour window and cluster of its
+    earliest usable on-time row; the earliest row of a batch is chosen by
+    arrival time, so the result does not depend on how rows reach tasks.
+    The job state is one versioned table per batch holding the counts,
+    the point_ids already counted and the watermark (the largest
+    observation time seen, minus the lateness bound plus half an hour).
+    Rows observed before the watermark are dropped, and counted ids
+    older than it are forgotten, which keeps the state bounded.  A
+    replayed batch finds its version committed and does nothing.
     """
-    counts = VersionedTable(spark, f"{out}/counts")
+    state = VersionedTable(spark, f"{out}/state")
     packed = M.packed_models(M.valid_components(models_df, datasets_df)).drop("dim")
+    empty_schema = "window_start timestamp_ntz, cluster int, n_points long"
     if packed.count() == 0:
-        return _empty(spark, "window_start timestamp_ntz, cluster int, n_points long")
-    delay = f"{int(late_after_hours * 60 + 30)} minutes"
-    src = read_stream(spark, landing, POINT_SCHEMA, files_per_batch)
-    on_time = src.where(F.col("arrived_at") <= F.col("observed_at") + F.expr(f"INTERVAL {int(late_after_hours * 60)} MINUTES"))
-    # Watermarks need zone-aware timestamps; the naive times convert and
-    # convert back through the session time zone unchanged.
-    rows = (
-        _usable_alone(on_time, datasets_df)
-        .withColumn("_obs", F.col("observed_at").cast("timestamp"))
-        .withWatermark("_obs", delay)
-        .dropDuplicatesWithinWatermark(["point_id"])
-    )
-    scored = S.score_with_packed(rows.select("point_id", "dataset_id", "dim", "features", "_obs"), packed)
-    agg = scored.groupBy(F.window("_obs", "1 hour").alias("w"), "cluster").agg(F.count(F.lit(1)).alias("n_points"))
-    cols = ["window_start", "cluster", "n_points"]
+        return _empty(spark, empty_schema)
+    late = F.expr(f"INTERVAL {int(late_after_hours * 60)} MINUTES")
+    delay = F.expr(f"INTERVAL {int(late_after_hours * 60 + 30)} MINUTES")
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
+    def step(batch: DataFrame, batch_id: int) -> None:
         tag = f"batch{batch_id:08d}"
-        if counts.has_tag(tag):
+        if state.has_tag(tag):
             return
-        new = batch.select(
-            F.col("w.start").cast("timestamp_ntz").alias("window_start"), "cluster", "n_points"
-        ).persist()
-        old = counts.read()
-        merged = new if old is None else old.join(new.select("window_start", "cluster"), ["window_start", "cluster"], "left_anti").select(*cols).unionByName(new)
-        counts.write(merged, tag)
-        new.unpersist()
-
-    _run(agg.writeStream.outputMode("update").foreachBatch(upsert), checkpoint)
-    df = counts.read()
-    return df if df is not None else _empty(spark, "window_start timestamp_ntz, cluster int, n_points long")
+        prev = state.read()
+        mark = None
+        if prev is not None:
+            prev = prev.persist()
+            mark = prev.where(F.col("kind") == "mark").agg(F.max("observed_at")).first()[0]
+        rows = _usable_alone(batch.where(F.col("arrived_at") <= F.col("observed_at") + late), datasets_df)
+        if mark is not None:
+            rows = rows.where(F.col("observed_at") >= F.lit(mark) - delay)
+        rows = rows.persist()
+        first = rows.groupBy("point_id").agg(
+            F.min_by(F.struct("dataset_id", "dim", "features", "observed_at"), F.col("arrived_at")).alias("r")
+        ).select("point_id", "r.*")
+        if prev is not None:
+            first = first.join(prev.where(F.col("kind") == "seen").select("point_id"), "point_id", "left_anti")
+        scored = S.score_with_packed(first, packed)
+        delta = scored.groupBy(F.date_trunc("hour", "observed_at").alias("window_start"), "cluster").agg(
+            F.count(F.lit(1)).alias("n_points")
+        )
+        counts = delta if prev is None else prev.where(F.col("kind") == "count").select(
+            "window_start", "cluster", "n_points"
+        ).unionByName(delta)
+        counts = counts.groupBy("window_start", "cluster").agg(F.sum("n_points").alias("n_points"))
+        newest = rows.agg(F.max("observed_at")).first()[0]
+        new_mark = max(v for v in (mark, newest) if v is not None) if (mark or newest) else None
+        seen = scored.select("point_id", "observed_at")
+        if prev is not None:
+            seen = prev.where(F.col("kind") == "seen").select("point_id", "observed_at").unionByName(seen)
+        if new_mark is not None:
+            seen = seen.where(F.col("observed_at") >= F.lit(new_mark) - delay)
+        out_df = (
+            counts.select(F.lit("count").alias("kind"), "window_start", F.col("cluster").cast("int"), "n_points",
+                          F.lit(None).cast("long").alias("point_id"), F.lit(None).cast("timestamp_ntz").alias("observed_at"))
+            .unionByName(seen.select(F.lit("seen").alias("kind"), F.lit(None).cast("timestamp_ntz").alias("window_start"),
+                                     F.lit(None).cast("int").alias("cluster"), F.lit(None).cast("long").alias("n_points"),
+                                     "point_id", "observed_at"))
+            .unionByName(spark.createDataFrame([("mark", None, None, None, None, new_mark)], COUNT_STATE))
+        )
+        state.write(out_df, tag)
+        rows.unpersist()
+        if prev is not None:
+            prev.unpersist()
+
+    src = read_stream(spark, landing, POINT_SCHEMA, files_per_batch)
+    _run(src.writeStream.foreachBatch(step), checkpoint)
+    df = state.read()
+    if df is None:
+        return _empty(spark, empty_schema)
+    return df.where((F.col("kind") == "count") & (F.col("n_points") > 0)).select("window_start", "cluster", "n_points")
 
 
 def low_likelihood_alerts_stream(spark: SparkSession, landing: str, models_df: DataFrame, datasets_df: DataFrame,
