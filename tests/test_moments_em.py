@@ -36,30 +36,33 @@ def test_group_moments_do_not_depend_on_partitioning(spark):
 
 
 def numpy_em(x, start: Mixture, order=6, max_iter=1000):
-    """EM written straight from the formulas, in linear-algebra form."""
-    def loglik(m):
-        k = m.k
-        dens = np.zeros((len(x), k))
-        for j in range(k):
-            d = x.shape[1]
+    """EM written straight from the formulas, with densities in log space."""
+    def log_terms(m):
+        d = x.shape[1]
+        out = np.zeros((len(x), m.k))
+        for j in range(m.k):
             diff = x - m.means[j]
             inv = np.linalg.inv(m.covs[j])
             q = np.einsum("ij,jk,ik->i", diff, inv, diff)
-            dens[:, j] = m.weights[j] * np.exp(-0.5 * q) / math.sqrt((2 * math.pi) ** d * np.linalg.det(m.covs[j]))
-        return dens
+            out[:, j] = math.log(m.weights[j]) - 0.5 * (d * math.log(2 * math.pi) + math.log(np.linalg.det(m.covs[j])) + q)
+        return out
+
+    def total(lt):
+        mx = lt.max(1, keepdims=True)
+        return mx[:, 0] + np.log(np.exp(lt - mx).sum(1))
 
     m = start
-    dens = loglik(m)
-    ll = [float(np.log(dens.sum(1)).sum())]
+    lt = log_terms(m)
+    ll = [float(total(lt).sum())]
     t = 0
     while True:
-        r = dens / dens.sum(1, keepdims=True)
+        r = np.exp(lt - total(lt)[:, None])
         nk = r.sum(0)
         means = (r.T @ x) / nk[:, None]
         covs = np.stack([((x - means[j]) * r[:, j:j + 1]).T @ (x - means[j]) / nk[j] for j in range(m.k)])
         m = Mixture(nk / len(x), means, covs)
-        dens = loglik(m)
-        ll.append(float(np.log(dens.sum(1)).sum()))
+        lt = log_terms(m)
+        ll.append(float(total(lt).sum()))
         t += 1
         if ll[-1] - ll[-2] <= (ll[1] - ll[0]) * 10.0 ** (-order) or t >= max_iter:
             return m, t, ll
