@@ -2,8 +2,8 @@
 
 The join is a T-occurrence search: which indexed documents occur in at least T
 of the inverted lists of a document's shingles?  The short lists are merged
-with a heap that skips ahead, the few long ones (shared passages, stock
-phrases) are only probed by binary search.
+with a heap that skips ahead.  The long ones (shared passages, common origins)
+are never merged, only probed: they tell which documents can still reach T.
 
 Spark deals the search out.  Documents with equal shingle sets count once.
 Min-hash keys bring together every two documents that can reach the
@@ -29,10 +29,11 @@ from mixwell.llm.words import column_hashes, mix, row_windows, slices, window_ha
 from mixwell.session import fresh_folder, ship_package
 from mixwell.sources.tables import table
 
-#: Each key joins ROWS min-hashes; two sets of similarity 0.75 share none of KEYS keys once in 10**9.
-KEYS, ROWS = 40, 3
+#: Each key joins ROWS min-hashes; two sets of similarity 0.75 share none of the keys
+#: once in 4 * 10**7 pairs, and two of similarity 0.8 once in 10**10.
+KEYS, ROWS = 32, 3
 #: Documents indexed, and documents searched, in one block.
-BLOCK_DOCS = 512
+BLOCK_DOCS = 1024
 
 _SEEDS = mix(np.arange(1, 2 * KEYS * ROWS + 1, dtype=np.uint64)) | np.uint64(1)
 
@@ -81,39 +82,53 @@ class ShingleIndex:
     """Inverted lists over a block of documents."""
 
     def __init__(self, sets: list[np.ndarray]):
-        self.sizes = [len(s) for s in sets]
+        self.sizes = np.array([len(s) for s in sets])
         codes = np.concatenate(sets)
-        owners = np.repeat(np.arange(len(sets)), self.sizes)
         order = np.argsort(codes, kind="stable")
-        codes, self.owners = codes[order], owners[order].tolist()
+        codes, self.owners = codes[order], np.repeat(np.arange(len(sets)), self.sizes)[order]
         self.first = np.flatnonzero(np.diff(codes, prepend=~codes[:1]) != 0)
-        self.codes = codes[self.first]
         self.last = np.append(self.first[1:], len(codes))
-
-    def search(self, query: np.ndarray, percent: int) -> list[int]:
-        """Documents whose Jaccard similarity with ``query`` reaches ``percent``."""
-        at = np.minimum(np.searchsorted(self.codes, query), len(self.codes) - 1)
-        at = at[self.codes[at] == query]
-        least = -(-percent * len(query) // 100)
-        if len(at) < least:
-            return []
-        lists = sorted((self.owners[i:j] for i, j in zip(self.first[at].tolist(), self.last[at].tolist(), strict=True)), key=len)
-        # Set aside the lists much longer than the typical one, fewer than the overlap needed.
-        n_long = 0
-        while n_long < least - 1 and len(lists[-1 - n_long]) > 4 * len(lists[len(lists) // 4]):
-            n_long += 1
-        short, long = lists[: len(lists) - n_long], lists[len(lists) - n_long :]
-        found = []
-        for doc, seen in _merge_skip(short, least - n_long):
-            need = -(-percent * (len(query) + self.sizes[doc]) // (100 + percent))
-            for k, postings in enumerate(long):
-                if seen + len(long) - k < need:
-                    break
-                i = bisect_left(postings, doc)
-                seen += i < len(postings) and postings[i] == doc
-            if seen >= need:
-                found.append(doc)
-        return found
+        self.codes = codes[self.first]
+        self.long = self.last - self.first > max(16, len(sets) // 32)
+
+    def search(self, queries: list[np.ndarray], percent: int) -> Iterator[tuple[int, list[int]]]:
+        """For each searched set, the documents whose similarity reaches ``percent``."""
+        sizes = np.array([len(q) for q in queries])
+        codes, asker = np.concatenate(queries), np.repeat(np.arange(len(queries)), sizes)
+        at = np.minimum(np.searchsorted(self.codes, codes), len(self.codes) - 1)
+        known = self.codes[at] == codes
+        at, asker = at[known], asker[known]
+        is_long = self.long[at]
+        seen = self._probe_long(at[is_long], asker[is_long], len(queries))
+        at, asker = at[~is_long], asker[~is_long]
+        cuts = np.searchsorted(asker, np.arange(len(queries) + 1))
+        # The overlap that two sets of these sizes need: |a & b| >= t * |a | b|.
+        missing = -(-percent * (sizes[:, None] + self.sizes[None, :]) // (100 + percent)) - seen
+        for q in np.flatnonzero((missing <= np.diff(cuts)[:, None]).any(axis=1)).tolist():
+            found = np.flatnonzero(missing[q] <= 0).tolist()
+            short = [self.owners[self.first[k] : self.last[k]].tolist() for k in at[cuts[q] : cuts[q + 1]]]
+            least = max(1, int(missing[q].min()))
+            found += [d for d, n in _merge_skip(short, least) if 0 < missing[q, d] <= n]
+            yield q, found
+
+    def _probe_long(self, at: np.ndarray, asker: np.ndarray, n: int) -> np.ndarray:
+        """In how many of its long lists each searched set meets each document.
+
+        The lists are laid out as bitmaps and probed for all sets at once, some
+        thousand lists at a time.
+        """
+        seen = np.zeros((n, len(self.sizes)), dtype=np.float32)
+        lists, column = np.unique(at, return_inverse=True)
+        for i in range(0, len(lists), 2048):
+            part = lists[i : i + 2048]
+            bits = np.zeros((len(part), len(self.sizes)), dtype=np.float32)
+            for k, j in enumerate(part.tolist()):
+                bits[k, self.owners[self.first[j] : self.last[j]]] = 1
+            asked = np.zeros((n, len(part)), dtype=np.float32)
+            here = (column >= i) & (column < i + 2048)
+            asked[asker[here], column[here] - i] = 1
+            seen += asked @ bits
+        return seen.astype(np.int64)
 
 
 def _merge_skip(lists: list[list[int]], least: int) -> Iterator[tuple[int, int]]:
@@ -140,22 +155,44 @@ def _merge_skip(lists: list[list[int]], least: int) -> Iterator[tuple[int, int]]
                 heapq.heappush(heap, (lists[k][i], k, i))
 
 
-def _search_block(table: pa.Table, percent: int) -> pa.Table:
-    """Links between the searched and the indexed documents of one block."""
+def _search_blocks(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
+    """Links between searched and indexed documents, for rows sorted by block.
+
+    Small blocks are searched together: what is found across them is a link too.
+    """
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        block = batch.column(0).to_numpy()
+        cuts = np.append(np.flatnonzero(np.diff(block)) + 1, len(block))
+        at = 0
+        if held and len(block) and held[-1].column(0)[-1].as_py() != block[0] and sum(map(len, held)) >= BLOCK_DOCS:
+            yield _links(held, percent)
+            held = []
+        for cut in cuts.tolist():
+            # The last run may go on in the next batch.
+            if cut < len(block) and sum(map(len, held)) + cut - at >= BLOCK_DOCS:
+                yield _links([*held, batch.slice(at, cut - at)], percent)
+                held, at = [], cut
+        held.append(batch.slice(at))
+    if held:
+        yield _links(held, percent)
+
+
+def _links(rows: list[pa.RecordBatch], percent: int) -> pa.RecordBatch:
+    table = pa.Table.from_batches(rows)
     docs = table.column("doc_id").to_pylist()
     groups = table.column("group").to_pylist()
-    indexed = table.column("indexed").to_pylist()
     sets = [np.frombuffer(s.as_py(), dtype=np.uint64) for s in table.column("shingles")]
-    known = [k for k, x in enumerate(indexed) if x]
-    found: list[tuple[int, int]] = []
-    if known:
-        index = ShingleIndex([sets[k] for k in known])
-        for k, x in enumerate(indexed):
-            if not x:
-                hits = (known[h] for h in index.search(sets[k], percent))
-                # One link to each other group is enough to join the groups.
-                found += {groups[h]: (docs[k], docs[h]) for h in hits if groups[h] != groups[k]}.values()
-    return pa.table({"a": pa.array([a for a, _ in found], pa.int64()), "b": pa.array([b for _, b in found], pa.int64())})
+    indexed = table.column("indexed").to_numpy()
+    known, asked = np.flatnonzero(indexed).tolist(), np.flatnonzero(~indexed).tolist()
+    found: set[tuple[int, int]] = set()
+    if known and asked:
+        for q, hits in ShingleIndex([sets[k] for k in known]).search([sets[k] for k in asked], percent):
+            own, others = asked[q], [known[h] for h in hits]
+            # One link to each other group is enough to join the groups.
+            found |= {*{groups[h]: (docs[own], docs[h]) for h in others if groups[h] != groups[own]}.values()}
+    a, b = zip(*found, strict=True) if found else ((), ())
+    return pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, width: int = 5, percent: int = 75) -> DataFrame:
@@ -198,8 +235,10 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, width: int = 5, percen
         """Search the blocks that ``places`` (block, doc_id, group, indexed) describes."""
         return (
             places.join(sets, "doc_id")
-            .groupBy("block")
-            .applyInArrow(lambda t: _search_block(t, percent), "a long, b long")
+            .select("block", "doc_id", "group", "indexed", "shingles")
+            .repartition("block")
+            .sortWithinPartitions("block")
+            .mapInArrow(lambda rows: _search_blocks(rows, percent), "a long, b long")
         )
 
     # First each document against the smallest one of its keys.

@@ -21,8 +21,8 @@ SLICE_BYTES = 4 << 20
 _BASE = 0x9E3779B97F4A7C15
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
-_LOWER = np.arange(256, dtype=np.uint8)
-_LOWER[65:91] += 32
+LOWER = np.arange(256, dtype=np.uint8)
+LOWER[65:91] += 32
 _POWERS: dict[int, np.ndarray] = {}
 
 
@@ -103,7 +103,7 @@ def column_hashes(column: pa.Array, lower: bool = False) -> tuple[np.ndarray, np
     """
     data, bounds = text_bytes(column)
     starts, ends = word_spans(data, bounds)
-    return span_hashes(_LOWER[data] if lower else data, starts, ends), np.searchsorted(starts, bounds)
+    return span_hashes(LOWER[data] if lower else data, starts, ends), np.searchsorted(starts, bounds)
 
 
 def slices(batches: Iterator[pa.RecordBatch], text: str) -> Iterator[pa.RecordBatch]:
