@@ -111,7 +111,13 @@ def shorten(codes: np.ndarray, buckets: int) -> np.ndarray:
 
 
 def ask(
-    packs: DataFrame, buckets: int, question: Question, answer: Answer, extra: str = "u4", short: bool = False
+    packs: DataFrame,
+    buckets: int,
+    question: Question,
+    answer: Answer,
+    extra: str = "u4",
+    short: bool = False,
+    summary: Callable[[np.ndarray, np.ndarray], bytes] | None = None,
 ) -> DataFrame:
     """Send each pack's distinct codes to their buckets and return the answers.
 
@@ -119,8 +125,9 @@ def ask(
     numpy type ``extra`` for each of them.  ``answer`` gets the codes of one
     bucket from all packs, with repeats, and these numbers.  It returns the
     sorted distinct codes worth sending back, with a float for each.  ``short``
-    is for codes from :func:`shorten`.  The result has a row per pack that gets
-    answers: ``pack`` and ``replies``, for :func:`replies_of`.
+    is for codes from :func:`shorten`.  Returns ``pack``, ``codes`` and ``extra``,
+    for :func:`by_pack`.  With ``summary``, each bucket adds a row without a pack
+    that holds what this function makes of its codes and numbers.
     """
     bits = int(math.log2(buckets))
     top, low = np.uint64(64 - bits), np.uint64(32 - bits)
@@ -149,8 +156,9 @@ def ask(
         if short:
             sent = [(x.astype(np.uint64) << low) | np.uint64(bucket << int(top)) for x in sent]
         numbers = np.concatenate([np.frombuffer(x.as_py(), dtype=extra) for x in table.column("extra")])
-        known, values = answer(np.concatenate(sent), numbers)
-        rows = []
+        joined = np.concatenate(sent)
+        known, values = answer(joined, numbers)
+        rows = [{"pack": None, "codes": None, "extra": summary(joined, numbers)}] if summary else []
         for name, own in zip(table.column("pack").to_pylist(), sent, strict=True):
             hit = np.flatnonzero(contains(known, own))
             if len(hit):
@@ -161,8 +169,13 @@ def ask(
         )
 
     sent = packs.mapInArrow(send, "bucket long, pack string, codes binary, extra binary")
-    replies = sent.groupBy("bucket").applyInArrow(reply, "pack string, codes binary, extra binary")
-    return replies.groupBy("pack").agg(F.collect_list(F.struct("codes", "extra")).alias("replies"))
+    return sent.groupBy("bucket").applyInArrow(reply, "pack string, codes binary, extra binary")
+
+
+def by_pack(answers: DataFrame) -> DataFrame:
+    """One row per pack that got answers: ``pack`` and ``replies``, for :func:`replies_of`."""
+    answers = answers.where("pack is not null")
+    return answers.groupBy("pack").agg(F.collect_list(F.struct("codes", "extra")).alias("replies"))
 
 
 def replies_of(others: dict) -> tuple[np.ndarray, np.ndarray]:

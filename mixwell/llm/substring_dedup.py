@@ -105,8 +105,8 @@ def remove_repeats(spark: SparkSession, docs: DataFrame, width: int = 35) -> Dat
                 ["doc_id", "text", "n_words", "n_removed"],
             )
 
-    blocks = P.ask(packs, buckets, anchors, shared_blocks, extra="u1", short=True)
-    found = P.ask(packs.join(blocks, "pack"), buckets, windows, repeated, extra="u1")
+    blocks = P.by_pack(P.ask(packs, buckets, anchors, shared_blocks, extra="u1", short=True))
+    found = P.by_pack(P.ask(packs.join(blocks, "pack"), buckets, windows, repeated, extra="u1"))
     return packs.join(found, "pack", "left").mapInArrow(keep, "doc_id long, text string, n_words long, n_removed long")
 
 
