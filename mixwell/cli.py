@@ -67,9 +67,11 @@ def main(argv: list[str] | None = None) -> None:
     sep = " " if a.sep == "space" else a.sep
     spark = SparkSession.builder.appName("mixwell-cluster").getOrCreate()
     lines, cat = text_lines(spark, a.input, sep)
-    cluster_lines(spark, lines, cat, 0, a.k, a.output, a.order, a.seed, a.max_iter)
+    cluster_lines(spark, lines, cat, 0, a.k, a.output, a.order, a.seed, a.max_iter, start_by="features")
     summary = spark.read.json(f"{a.output}/summary").collect()[0]
     print(f"iterations={summary['iterations']} log_likelihood={summary['log_likelihood']}")
+    for row in spark.read.parquet(f"{a.output}/model").orderBy("component").collect():
+        print(f"component={row['component']} weight={row['weight']} mean={row['mean']} cov={row['cov']}")
 
 
 if __name__ == "__main__":

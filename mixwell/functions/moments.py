@@ -40,7 +40,8 @@ class Summary:
         if nb == 0:
             return
         if wb > 0:
-            mb = (w @ x) / wb
+            # Offsets from one row: equal rows give exactly that row and no spread.
+            mb = x[0] + (w @ (x - x[0])) / wb
             y = x - mb
             m2b = (y * w[:, None]).T @ y
         else:
@@ -142,11 +143,12 @@ def group_moments(df: DataFrame, keys: list[str], features: str = "features", we
     # them so the input is scanned once.
     partial = src.mapInPandas(_make_partial_fn(keys), _partial_schema(key_fields)).persist(StorageLevel.MEMORY_AND_DISK)
 
-    totals = partial.groupBy(*keys).agg(F.sum("_w").alias("w"), F.sum("_n").alias("n"))
-    weighted = partial.select(*keys, F.transform("_mean", lambda v: v * F.col("_w")).alias("_wm"))
+    totals = partial.groupBy(*keys).agg(F.sum("_w").alias("w"), F.sum("_n").alias("n"), F.min("_mean").alias("_ref"))
+    offset = F.zip_with("_mean", "_ref", lambda v, r: (v - r) * F.col("_w"))
+    weighted = _join_keys(partial, totals.select(*keys, "_ref"), keys).select(*keys, offset.alias("_wm"))
     tot = _join_keys(totals, sum_arrays(weighted, keys, "_wm", "_wm"), keys)
     tot = tot.select(
-        *keys, "w", "n", F.when(F.col("w") > 0, F.transform("_wm", lambda v: v / F.col("w"))).alias("mean")
+        *keys, "w", "n", F.when(F.col("w") > 0, F.zip_with("_wm", "_ref", lambda v, r: r + v / F.col("w"))).alias("mean")
     )
 
     joined = _join_keys(partial, small_side(tot.select(*keys, F.col("mean").alias("_gm"))), keys)

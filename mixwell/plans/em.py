@@ -121,7 +121,7 @@ PARTIAL_SCHEMA = T.StructType(
 # numbers in all; beyond it Spark adds them element by element first.
 DRIVER_REDUCE_MAX_VALUES = 2_000_000
 # Largest total of model numbers (sum of K d^2 over fits) sent with the
-# tasks of one pass; more fits than this must be run in several groups.
+# tasks of one pass; more fits than this take several passes.
 PASS_MAX_MODEL_VALUES = 20_000_000
 
 
@@ -263,8 +263,11 @@ def em_pass(points: DataFrame, models: dict, groups: dict | None = None, hard: b
     """
     ship_package(points.sparkSession)
     total = sum(m.k * m.d * m.d for m in models.values())
-    if total > PASS_MAX_MODEL_VALUES:
-        raise ValueError(f"{len(models)} fits hold {total} model numbers; run them in smaller groups")
+    if total > PASS_MAX_MODEL_VALUES and len(models) > 1:
+        keys = list(models)
+        halves = (keys[: len(keys) // 2], keys[len(keys) // 2 :])
+        parts = [em_pass(points, {k: models[k] for k in half}, groups, hard, partitions) for half in halves]
+        return parts[0] | parts[1]
     by_group: dict = {}
     for key, m in models.items():
         grp = int(groups[key]) if groups else int(key)
@@ -273,9 +276,8 @@ def em_pass(points: DataFrame, models: dict, groups: dict | None = None, hard: b
     src = points.where(F.col("_group").isin(list(by_group))).select(*cols)
     partial = src.mapInArrow(_make_pass_fn(by_group, hard), PARTIAL_SCHEMA)
     sizes = {int(k): 2 + 2 * m.k + m.k * m.d + m.k * m.d * m.d for k, m in models.items()}
-    bound = (partitions or src.rdd.getNumPartitions()) * sum(sizes.values())
     got: dict = {}
-    if bound <= DRIVER_REDUCE_MAX_VALUES:
+    if partitions and partitions * sum(sizes.values()) <= DRIVER_REDUCE_MAX_VALUES:
         for row in partial.collect():
             key = int(row["_key"])
             v = np.asarray(row["_sums"], dtype=float)
@@ -321,7 +323,9 @@ def m_step(m: Mixture, s: dict, reg_covar: float = 0.0) -> Mixture:
             c = c + reg_covar * np.eye(d)
         if not np.all(np.isfinite(c)):
             raise FitError(f"component {j} has a non-finite covariance")
-        if np.max(np.abs(c)) == 0.0:
+        # What is left of equal points is the rounding of the subtracted terms.
+        scale = max(np.max(np.abs(s["s2"][j])) / s0, np.max(delta * delta))
+        if np.max(np.abs(c)) <= 8 * np.finfo(float).eps * scale:
             raise FitError(f"component {j} has an all-zero covariance")
         covs[j] = c
     return Mixture(weights=s["s0"] / n, means=means, covs=covs)

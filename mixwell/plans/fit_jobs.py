@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import json
 
 import numpy as np
@@ -23,6 +24,7 @@ from mixwell.plans.fitting import (
     mixture_from_rows,
     sampled_starts,
 )
+from mixwell.plans.point_reports import daily_digests, row_digest
 from mixwell.plans.state import VersionedTable
 from mixwell.session import data_tag, fresh_folder, job_folder, small_side
 from mixwell.sources import tables as tb
@@ -197,7 +199,7 @@ def resume_fit_after_stop(spark: SparkSession, root: str, dataset_id: int = 101,
     The state folder holds one committed version per iteration.  On start
     the last version gives theta_t, the history up to t and the first
     gain; the fit continues from there and ends with the same rows as an
-    uninterrupted run.  ``stop_after`` simulates a stop after that many
+    uninterrupted run.  When the points have changed it starts afresh.  ``stop_after`` simulates a stop after that many
     iterations (for tests).
     """
     name = f"resumable_fit/{data_tag(root)}/{dataset_id}-{k}-{order}-{seed}-{max_iter}"
@@ -205,7 +207,10 @@ def resume_fit_after_stop(spark: SparkSession, root: str, dataset_id: int = 101,
     pts = _dataset_points(spark, root, dataset_id).withColumn("_key", F.lit(0).cast("long"))
     pts = pts.withColumn("_group", F.lit(0).cast("long"))
     resume = None
-    last = table.read()
+    digest = pts.agg(row_digest(pts)).first()[0]
+    # A state that was saved for other points says nothing about these.
+    latest = table.latest()
+    last = table.read() if latest and latest[1].endswith(f"-{digest}") else None
     if last is not None:
         hist = sorted(last.collect(), key=lambda r: r["iteration"])
         if hist:
@@ -230,7 +235,7 @@ def resume_fit_after_stop(spark: SparkSession, root: str, dataset_id: int = 101,
         delta1 = gain if t == 1 else (rows[-1][3] if rows else None)
         rows.append((t, ll, gain, delta1, _model_json(model)))
         saved["rows"] = sorted(rows)
-        table.write(spark.createDataFrame(saved["rows"], STATE_SCHEMA).coalesce(1), f"iter{t:06d}")
+        table.write(spark.createDataFrame(saved["rows"], STATE_SCHEMA).coalesce(1), f"iter{t:06d}-{digest}")
         if stop_after is not None and t >= stop_after:
             raise Stop()
 
@@ -275,12 +280,14 @@ def daily_warm_refit(spark: SparkSession, root: str, dataset_id: int = 101, k: i
         .select("point_id", "features", "from_day", "to_day")
         .persist(StorageLevel.MEMORY_AND_DISK)
     )
-    days = [r[0] for r in tb.points(spark, root).select(F.to_date("arrived_at").alias("d")).distinct().orderBy("d").collect()]
+    seen = ""
     schema = T.StructType([T.StructField("arrival_date", T.DateType())] + FIT_FIELDS)
     prev: Mixture | None = None
     try:
-        for day in days:
-            tag = day.isoformat()
+        for day, digest in daily_digests(tb.points(spark, root)):
+            # A day is done only if it and all days before it had the same rows.
+            seen = hashlib.sha1(f"{seen}/{day}/{digest}".encode()).hexdigest()[:16]
+            tag = f"{day.isoformat()}-{seen}"
             done = table.read(tag)
             if done is not None:
                 rows = done.collect()

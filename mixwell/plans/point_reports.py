@@ -76,22 +76,35 @@ def gaussian_entropy_by_group(spark: SparkSession, root: str) -> DataFrame:
     return entropy_of_groups(group_moments(u, ["dataset_id", "segment"]), ["dataset_id", "segment"])
 
 
+def daily_digests(points: DataFrame) -> list[tuple]:
+    """Each arrival day with a digest of its rows, whatever their order."""
+    days = points.groupBy(F.to_date("arrived_at").alias("day")).agg(row_digest(points).alias("digest"))
+    return [(r["day"], r["digest"]) for r in days.orderBy("day").collect()]
+
+
+def row_digest(df: DataFrame):
+    """An aggregate that changes with the rows of ``df`` but not with their order."""
+    hashed = F.xxhash64(*[F.col(c) for c in df.columns]).cast("decimal(38,0)")
+    return F.concat_ws("-", F.count("*"), F.conv(F.hex(F.xxhash64(F.sum(hashed))), 16, 36))
+
+
 def merge_point_batches(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Upsert the feed into a table keyed by point_id, one arrival day at a time.
 
     The target is a folder of numbered versions; merging day D reads the
     latest version, keeps the later arrival per point_id and writes the
-    next version with a marker of the day.  Days already merged are
-    skipped, so a rerun or a restart after a stop changes nothing.
+    next version, tagged with the day and a digest of its rows.  Days
+    merged with the same rows are skipped, so a rerun or a restart after
+    a stop changes nothing, and rows that have come since are merged.
     """
     from mixwell.plans.state import VersionedTable
 
     pts = tb.points(spark, root)
     table = VersionedTable(spark, target or fresh_folder(spark, "merged_points"))
-    days = [r[0] for r in pts.select(F.to_date("arrived_at").alias("d")).distinct().orderBy("d").collect()]
-    for day in days:
-        tag = day.isoformat()
-        if table.has_tag(tag):
+    done = set(table.tags())
+    for day, digest in daily_digests(pts):
+        tag = f"{day.isoformat()}-{digest}"
+        if tag in done:
             continue
         batch = pts.where(F.to_date("arrived_at") == F.lit(day))
         current = table.read()

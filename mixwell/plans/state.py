@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from mixwell.session import list_dirs, rename_path
 
-_VERSION = re.compile(r"^v(\d{6})-(.+)$")
+_VERSION = re.compile(r"^v(\d{6,})-(.+)$")
 
 
 class VersionedTable:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -98,8 +100,12 @@ def write_cluster_report(spark: SparkSession, root: str, model_id: int = 7001, o
     return spark.read.parquet(f"{path}/table")
 
 
+class CannotFit(ValueError):
+    """The input allows no fit: too few points, or a component that collapsed."""
+
+
 def cluster_lines(spark: SparkSession, lines: DataFrame, datasets_df: DataFrame, dataset_id: int, k: int,
-                  output: str, order: int = 6, seed: int = 1, max_iter: int = 1000) -> DataFrame:
+                  output: str, order: int = 6, seed: int = 1, max_iter: int = 1000, start_by: str = "line_id") -> DataFrame:
     """The whole clustering job on a point set's text lines.
 
     Reads the accepted lines (rejects go to ``<output>/quarantine``), fits
@@ -108,15 +114,18 @@ def cluster_lines(spark: SparkSession, lines: DataFrame, datasets_df: DataFrame,
     and a summary with the iteration count and final log-likelihood, all
     replacing earlier output at ``output``.  Returns ``line_id, features,
     cluster``; on failure (too few points, K < 1, a collapsed component)
-    raises without writing model or labels.
+    raises without writing model or labels.  The starting points are drawn
+    by ``start_by``: line ids, or ``features`` where ids depend on how the
+    file is split.
     """
     lines = lines.where(F.col("dataset_id") == dataset_id)
     accepted, rejected = PT.read_point_lines(lines, datasets_df)
-    res = fit_points(accepted.select("line_id", "features"), k, seed, "line_id", FitSettings(order, max_iter, 0.0))
+    drawn = accepted.select(F.xxhash64(start_by).alias("draw") if start_by != "line_id" else "line_id", "features")
+    res = fit_points(drawn, k, seed, drawn.columns[0], FitSettings(order, max_iter, 0.0))
     if res is None:
-        raise ValueError(f"cannot fit {k} components: fewer points than components or K < 1")
+        raise CannotFit(f"cannot fit {k} components: fewer points than components or K < 1")
     if res.status != "ok":
-        raise ValueError(f"fit failed: {res.message}")
+        raise CannotFit(f"fit failed: {res.message}")
     rejected.write.mode("overwrite").parquet(f"{output}/quarantine")
     labelled = label_with(accepted.select("line_id", "features"), res.model)
     model = model_table(spark, res.model)
@@ -144,7 +153,8 @@ def cluster_text_file(spark: SparkSession, root: str, dataset_id: int = 101, k:
     try:
         return cluster_lines(spark, tb.point_lines(spark, root), tb.datasets(spark, root), dataset_id, k, out,
                              order, seed, max_iter)
-    except ValueError:
+    except CannotFit as reason:
+        logging.getLogger(__name__).warning("point set %s: %s", dataset_id, reason)
         return spark.createDataFrame([], "line_id long, features array<double>, cluster int")
 
 

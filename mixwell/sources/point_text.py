@@ -25,9 +25,9 @@ from pyspark.sql import functions as F
 from mixwell.session import small_side
 
 # The accepted form of one number token.
-NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-LINE_TRIM = r"^[ \t\r]+|[ \t\r]+$"
-TOKEN_TRIM = r"^[ \t]+|[ \t]+$"
+NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+LINE_TRIM = r"^[ \t\r]+|[ \t\r]+\z"
+TOKEN_TRIM = r"^[ \t]+|[ \t]+\z"
 RUN_OF_BLANKS = r"[ \t]+"
 
 LINE_COLUMNS = ["line_id", "dataset_id", "file_name", "line_no", "value", "loaded_at"]

@@ -70,3 +70,43 @@ def test_label_table_merge_inserts_updates_deletes_once(spark):
     assert merge_labels(spark, second, table, "c") == {"inserted": 0, "updated": 0, "deleted": 0}
     assert table.tags() == ["a", "b"]
     assert sorted(tuple(r) for r in table.read().collect()) == [(1, 10, 0), (1, 11, 0), (1, 13, 1)]
+
+
+def _copy_with_more_points(spark, root, folder, more):
+    """A data folder with the catalogue and the first week's points of ``root``, and some rows twice under new ids."""
+    points = spark.read.parquet(f"{root}/points.parquet").where("dataset_id = 101 and arrived_at < '2026-01-12'")
+    if more:
+        late = points.where("pmod(point_id, 3) = 0").withColumn("point_id", F.col("point_id") + 10**9)
+        points = points.union(late.withColumn("features", F.transform("features", lambda x: x * 1.5 + 1)))
+    points.write.parquet(f"{folder}/points.parquet")
+    spark.read.parquet(f"{root}/vector_datasets.parquet").write.parquet(f"{folder}/vector_datasets.parquet")
+    return folder
+
+
+def test_restarted_jobs_follow_grown_input(spark, data_dir):
+    root, state, target = f"{data_dir}/sf0.001", tempfile.mkdtemp(prefix="resume-"), tempfile.mkdtemp(prefix="merge-")
+    before = _copy_with_more_points(spark, root, tempfile.mkdtemp(prefix="data-"), more=False)
+    after = _copy_with_more_points(spark, root, tempfile.mkdtemp(prefix="data-"), more=True)
+    fit_jobs.resume_fit_after_stop(spark, before, state_path=state).collect()
+    resumed = fit_jobs.resume_fit_after_stop(spark, after, state_path=state).collect()
+    fresh = fit_jobs.fit_mixture(spark, after).collect()
+    assert abs(resumed[0]["log_likelihood"] - fresh[0]["log_likelihood"]) <= 1e-9 * abs(fresh[0]["log_likelihood"])
+    point_reports.merge_point_batches(spark, before, target).count()
+    merged = point_reports.merge_point_batches(spark, after, target).count()
+    assert merged == spark.read.parquet(f"{after}/points.parquet").select("point_id").distinct().count()
+
+
+def test_equal_points_have_rank_zero(spark):
+    from mixwell.functions.moments import group_moments
+
+    rows = [("a", [0.1, 0.7])] * 3 + [("b", [0.1, 0.2]), ("b", [0.3, 0.2])]
+    df = spark.createDataFrame(rows, "g string, features array<double>").repartition(5)
+    got = {r["g"]: r["cov"] for r in group_moments(df, ["g"]).collect()}
+    assert got["a"] == [[0.0, 0.0], [0.0, 0.0]] and got["b"][0][0] > 0
+
+
+def test_line_breaks_end_no_number(spark):
+    from mixwell.sources.point_text import NUMBER_PATTERN
+
+    texts = spark.createDataFrame([("1",), ("1\r",), ("1\n",), ("1\u0085",)], "t string")
+    assert [r[0] for r in texts.select(F.col("t").rlike(NUMBER_PATTERN)).collect()] == [True, False, False, False]
