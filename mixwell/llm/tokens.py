@@ -1,14 +1,16 @@
 """Token ids of whole text columns.
 
 A tokenizer works on stretches of text between white space independently, and
-most stretches of a corpus have occurred before.  Each distinct one is encoded
-once per Python worker and looked up by its hash afterwards.
+always splits a letter from a punctuation mark.  Most stretches of a corpus have
+occurred before.  Each distinct one is encoded once per Python worker and looked
+up by its hash afterwards.
 """
 
 from __future__ import annotations
 
 import os
 import re
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +22,11 @@ from mixwell.llm.words import span_hashes, text_bytes, word_spans
 OTHER_SPACE = re.compile(
     rb"[\x1c-\x1f]|\xc2[\x85\xa0]|\xe1\x9a\x80|\xe2(?:\x80[\x80-\x8a\xa8\xa9\xaf]|\x81\x9f)|\xe3\x80\x80"
 )
+_LETTER, _MARK = np.zeros(256, dtype=bool), np.zeros(256, dtype=bool)
+_LETTER[[*range(65, 91), *range(97, 123)]] = True
+_MARK[[ord(c) for c in ".,;:!?"]] = True
+#: Stands between stretches that are encoded in one go.
+SEPARATOR = "\x01"
 #: Distinct stretches that a worker remembers, and how many are encoded at once.
 MEMORY, BATCH = 3_000_000, 4096
 
@@ -50,10 +57,15 @@ class TextEncoder:
 
     def _stretches(self, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         starts, ends = word_spans(data, bounds)
-        if not self.keep_space or not len(data):
+        if not len(data):
             return starts, ends
+        split = np.concatenate([[False], _LETTER[data[:-1]] & _MARK[data[1:]], [False]])
+        split[bounds] = False  # the next row starts here anyway
+        marks = np.flatnonzero(split)
+        if not self.keep_space:
+            return tuple(np.sort(np.concatenate([x, marks]), kind="stable") for x in (starts, ends))
         # From the end of a word, or of a row, to the next one.
-        cuts = np.union1d(ends, bounds)
+        cuts = np.unique(np.concatenate([ends, bounds, marks]))
         odd = {int(np.searchsorted(bounds, m.start(), side="right")) - 1 for m in OTHER_SPACE.finditer(data.tobytes())}
         for row in odd:  # texts with other white space stay whole
             cuts = cuts[(cuts <= bounds[row]) | (cuts >= bounds[row + 1])]
@@ -76,19 +88,29 @@ class TextEncoder:
         ids = self.ids[np.repeat(self.first[at] - total[:-1], count) + np.arange(total[-1])]
         return ids, total[np.searchsorted(starts, bounds)]
 
+    def _encode_each(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of some stretches, joined, and how many each has."""
+        if not self.keep_space:
+            # One long text is much faster than many short ones.
+            mark = self.tokenizer.encode(SEPARATOR, add_special_tokens=False).ids
+            joined = f" {SEPARATOR} ".join([*texts, ""])
+            ids = np.array(self.tokenizer.encode_batch_fast([joined], add_special_tokens=False)[0].ids, dtype=np.uint16)
+            ends = np.flatnonzero(ids == mark[0]) if len(mark) == 1 else ids[:0]
+            if len(ends) == len(texts):  # else a stretch holds the separator itself
+                return np.delete(ids, ends), np.diff(ends, prepend=-1) - 1
+        found = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        return np.fromiter(chain.from_iterable(found), dtype=np.uint16), np.fromiter(map(len, found), dtype=np.int64)
+
     def _learn(self, codes: np.ndarray, texts: list[str]) -> None:
-        ids, count = [self.ids], []
-        for i in range(0, len(texts), BATCH):
-            for found in self.tokenizer.encode_batch_fast(texts[i : i + BATCH], add_special_tokens=False):
-                ids.append(np.array(found.ids, dtype=np.uint16))
-                count.append(len(ids[-1]))
-        first = len(self.ids) + np.concatenate([[0], np.cumsum(count)[:-1]])
-        self.ids = np.concatenate(ids)
+        ids, counts = zip(*(self._encode_each(texts[i : i + BATCH]) for i in range(0, len(texts), BATCH)), strict=True)
+        count = np.concatenate(counts)
+        first = len(self.ids) + np.cumsum(count) - count
+        self.ids = np.concatenate([self.ids, *ids])
         known = np.concatenate([self.known, codes])
-        order = np.argsort(known)
+        order = np.argsort(known, kind="stable")
         self.known = known[order]
-        self.first = np.concatenate([self.first, first])[order].astype(np.int64)
-        self.count = np.concatenate([self.count, count])[order].astype(np.int64)
+        self.first = np.concatenate([self.first, first])[order]
+        self.count = np.concatenate([self.count, count])[order]
 
 
 def encoder(path: str, keep_space: bool) -> TextEncoder:
