@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from mixwell.session import ship_package, small_side
+from mixwell.session import ship_package
 
 
 class Summary:
@@ -151,7 +151,7 @@ def group_moments(df: DataFrame, keys: list[str], features: str = "features", we
         *keys, "w", "n", F.when(F.col("w") > 0, F.zip_with("_wm", "_ref", lambda v, r: r + v / F.col("w"))).alias("mean")
     )
 
-    joined = _join_keys(partial, small_side(tot.select(*keys, F.col("mean").alias("_gm"))), keys)
+    joined = _join_keys(partial, tot.select(*keys, F.col("mean").alias("_gm")), keys)
     d = F.size("_mean")
     delta = F.zip_with("_mean", "_gm", lambda a, b: a - b)
     corr = F.transform(

@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 
 from mixwell.functions import linalg
 from mixwell.functions.vectors import LN_2PI, all_finite, diagonal_matrix, symmetric_from_lower
-from mixwell.session import ship_package, small_side
+from mixwell.session import ship_package
 
 FACTOR_TYPE = T.StructType(
     [
@@ -102,7 +102,7 @@ def _entries_finite() -> F.Column:
 def model_components(models_df: DataFrame, datasets_df: DataFrame) -> DataFrame:
     """Distinct component rows with ``dim``, per-row checks, Σ and its factor."""
     rows = models_df.dropDuplicates()
-    cat = small_side(datasets_df.select("dataset_id", F.col("dim").cast("int").alias("dim")))
+    cat = datasets_df.select("dataset_id", F.col("dim").cast("int").alias("dim"))
     r = rows.join(cat, "dataset_id", "left")
     d = F.col("dim")
     r = (
@@ -173,7 +173,7 @@ def valid_components(models_df: DataFrame, datasets_df: DataFrame) -> DataFrame:
     """
     comps = model_components(models_df, datasets_df)
     status = validate_components(comps).where(F.col("status") == "ok").select("model_id")
-    v = comps.join(small_side(status), "model_id", "left_semi")
+    v = comps.join(status, "model_id", "left_semi")
     log_w = F.when(F.col("weight") > 0, F.log(F.col("weight"))).otherwise(F.lit(float("-inf")))
     return v.select(
         "model_id",

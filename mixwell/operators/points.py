@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mixwell.functions.vectors import all_finite, normalise_zeros
-from mixwell.session import small_side
 from mixwell.sources.tables import dims
 
 POINT_COLUMNS = ["point_id", "dataset_id", "segment", "features", "observed_at", "arrived_at"]
@@ -41,7 +40,7 @@ def usability(rows: DataFrame, datasets_df: DataFrame) -> DataFrame:
     ``problem`` is null for a usable row, else one of ``unknown_dataset``,
     ``null_features``, ``wrong_length`` or ``non_finite``.
     """
-    d = small_side(dims(datasets_df))
+    d = dims(datasets_df)
     j = rows.join(d, "dataset_id", "left")
     problem = (
         F.when(F.col("dim").isNull(), F.lit("unknown_dataset"))
@@ -91,7 +90,7 @@ def describe_points(points: DataFrame, datasets_df: DataFrame) -> DataFrame:
         F.min(length).alias("min_length"),
         F.max(length).alias("max_length"),
     )
-    cat = small_side(datasets_df.select("dataset_id", F.col("dim").cast("int").alias("dim")))
+    cat = datasets_df.select("dataset_id", F.col("dim").cast("int").alias("dim"))
     out = cat.join(raw, "dataset_id", "left").join(per, "dataset_id", "left")
     zero = F.lit(0).cast("bigint")
     return out.select(

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from mixwell.functions.vectors import LN_2PI, dot, sq_norm, vsub
 from mixwell.operators.models import packed_models, valid_components
-from mixwell.session import small_side
 
 
 def projections(y: Column, evecs: Column) -> Column:
@@ -55,7 +54,7 @@ def point_component_pairs(usable: DataFrame, components: DataFrame) -> DataFrame
         "evecs", "evals", "rank", "log_pdet",
     )
     pts = usable.select("point_id", "dataset_id", "dim", "features")
-    return pts.join(small_side(comp), "dataset_id")
+    return pts.join(comp, "dataset_id")
 
 
 def component_scores(usable: DataFrame, components: DataFrame, with_support: bool = False) -> DataFrame:
@@ -98,7 +97,7 @@ def singular_density(usable: DataFrame, models_df: DataFrame, datasets_df: DataF
     """Scores under full models that have a rank-deficient component."""
     c = valid_components(models_df, datasets_df).where(F.col("cov_type") == "full")
     singular = c.where(F.col("rank") < F.col("dim")).select("model_id").distinct()
-    c = c.join(small_side(singular), "model_id", "left_semi")
+    c = c.join(singular, "model_id", "left_semi")
     return component_scores(usable, c, with_support=True).select(
         "model_id", "component", "point_id", "rank", "log_density", "off_support_sq"
     )
@@ -122,7 +121,7 @@ def score_with_packed(points: DataFrame, packed: DataFrame, key: str = "dataset_
     from the same per-component terms in one projection.  ``points`` needs
     ``features``; ``packed`` needs ``key``, ``model_id``, ``dim``, ``comps``.
     """
-    j = points.join(small_side(packed), key)
+    j = points.join(packed, key)
     j = j.withColumn("_l", mixture_terms(F.col("comps"), F.col("features"), F.col("dim")))
     j = j.withColumn("_m", F.array_max("_l"))
     j = j.withColumn(
@@ -164,7 +163,7 @@ def score_and_label(usable: DataFrame, models_df: DataFrame, datasets_df: DataFr
     out_cols = pass_cols[:1] + ["model_id"] + pass_cols[1:] + ["dim", "responsibilities", "log_likelihood", "cluster"]
     a = score_with_packed(pts, narrow).select(*out_cols)
     b = score_wide(pts, wide, pass_cols).join(
-        small_side(comps.select("model_id", "dim").distinct()), "model_id"
+        comps.select("model_id", "dim").distinct(), "model_id"
     ).select(*out_cols)
     return a.unionByName(b)
 

@@ -26,7 +26,7 @@ from mixwell.plans.fitting import (
 )
 from mixwell.plans.point_reports import daily_digests, row_digest
 from mixwell.plans.state import VersionedTable
-from mixwell.session import data_tag, fresh_folder, job_folder, small_side
+from mixwell.session import data_tag, fresh_folder, job_folder
 from mixwell.sources import tables as tb
 
 
@@ -410,7 +410,7 @@ def run_fit_requests(spark: SparkSession, root: str, output_root: str | None = N
         fits = spark.createDataFrame(
             [(key_of[a], a[0], int(a[3])) for a in sampled if a[1] == kk], "_key long, dataset_id long, _seed long"
         )
-        st, _ = sampled_starts(pts.join(small_side(fits), "dataset_id"), kk, "_seed", "point_id")
+        st, _ = sampled_starts(pts.join(fits, "dataset_id"), kk, "_seed", "point_id")
         starts.update(st)
     for a in distinct:
         if a[6] is not None:

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from mixwell.operators import models as M
 from mixwell.operators import points as P
 from mixwell.operators import scoring as S
-from mixwell.session import small_side
 from mixwell.sources import tables as tb
 
 
@@ -257,7 +256,7 @@ def compare_model_labels(spark: SparkSession, root: str) -> DataFrame:
         F.col("a.model_id").alias("model_a"), F.col("b.model_id").alias("model_b"), F.col("a.dataset_id").alias("dataset_id")
     )
     labels = S.score_and_label(usable, mdl, ds).select("model_id", "point_id", "cluster")
-    la = labels.join(small_side(pairs), labels["model_id"] == pairs["model_a"]).select(
+    la = labels.join(pairs, labels["model_id"] == pairs["model_a"]).select(
         "model_a", "model_b", "point_id", F.col("cluster").alias("ca")
     )
     lb = labels.select(F.col("model_id").alias("model_b"), "point_id", F.col("cluster").alias("cb"))

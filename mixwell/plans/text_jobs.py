@@ -16,7 +16,7 @@ from mixwell.plans.labels import label_with
 from mixwell.session import fresh_folder
 from mixwell.sources import point_text as PT
 from mixwell.sources import tables as tb
-from mixwell.sources.text_out import assignment_lines, model_lines, model_table, report_lines, write_lines
+from mixwell.sources.text_out import assignment_lines, model_lines, model_table, report_lines, write_lines, write_report
 
 
 def parse_point_text(spark: SparkSession, root: str) -> DataFrame:
@@ -96,7 +96,7 @@ def write_cluster_report(spark: SparkSession, root: str, model_id: int = 7001, o
     lines = report_lines(block, assignment_lines(_labelled_for_model(spark, root, model_id)))
     path = out or fresh_folder(spark, "cluster_report")
     lines.write.mode("overwrite").parquet(f"{path}/table")
-    write_lines(lines, f"{path}/report", order_by=["line_no"], single_file=True)
+    write_report(lines, f"{path}/report.txt")
     return spark.read.parquet(f"{path}/table")
 
 
@@ -138,7 +138,7 @@ def cluster_lines(spark: SparkSession, lines: DataFrame, datasets_df: DataFrame,
         model.select(F.lit(0).alias("_m"), "component", "weight", "mean", F.col("cov").alias("sigma")), ["_m"]
     ).drop("_m")
     report = report_lines(block, assign, "line_id")
-    write_lines(report, f"{output}/report", order_by=["line_no"], single_file=True)
+    write_report(report, f"{output}/report.txt")
     spark.createDataFrame(
         [(int(res.iterations), float(res.log_likelihood), bool(res.converged))],
         "iterations int, log_likelihood double, converged boolean",

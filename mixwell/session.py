@@ -1,17 +1,11 @@
-"""Session-level helpers: shared state folders and size-checked joins."""
+"""Session-level helpers: shared state folders, files and code on the cluster."""
 
 from __future__ import annotations
 
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-# A side of a join is broadcast only when its row count is at most this.
-# Model, catalogue and factor tables stay far below it; anything larger
-# falls back to a shuffle join that adaptive execution can split on skew.
-BROADCAST_MAX_ROWS = 200_000
+from pyspark.sql import SparkSession
 
 
 def state_root(spark: SparkSession) -> str:
@@ -50,17 +44,6 @@ def fresh_folder(spark: SparkSession, name: str) -> str:
     return f"{job_folder(spark, name)}/run-{uuid.uuid4().hex[:12]}"
 
 
-def small_side(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast if a count proves it small enough.
-
-    The count is an action, so this is meant for catalogue, model and
-    parameter tables.  A side over the bound is returned unmarked and the
-    join shuffles instead.
-    """
-    n = df.count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def list_dirs(spark: SparkSession, path: str) -> list[str]:
     """Names of the sub-folders of ``path`` (empty when it is missing)."""
     jvm = spark.sparkContext._jvm
@@ -81,6 +64,28 @@ def rename_path(spark: SparkSession, src: str, dst: str) -> bool:
     return bool(s.getFileSystem(conf).rename(s, d))
 
 
+def join_parts(spark: SparkSession, parts: str, target: str) -> None:
+    """Join the part files of a written folder, in part order, to the file ``target``.
+
+    Bytes are copied through a small buffer, so the size doesn't matter.
+    """
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    source, goal = jvm.org.apache.hadoop.fs.Path(parts), jvm.org.apache.hadoop.fs.Path(target)
+    fs = source.getFileSystem(conf)
+    names = [s.getPath().getName() for s in fs.listStatus(source)]
+    out = goal.getFileSystem(conf).create(goal, True)
+    try:
+        for name in sorted((n for n in names if n.startswith("part-")), key=lambda n: (int(n.split("-")[1]), n)):
+            part = fs.open(jvm.org.apache.hadoop.fs.Path(source, name))
+            try:
+                jvm.org.apache.hadoop.io.IOUtils.copyBytes(part, out, conf, False)
+            finally:
+                part.close()
+    finally:
+        out.close()
+
+
 _SHIPPED: set[str] = set()
 
 

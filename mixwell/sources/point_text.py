@@ -22,7 +22,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mixwell.session import small_side
 
 # The accepted form of one number token.
 NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
@@ -42,7 +41,7 @@ def tokens(value, sep):
 
 def classify(lines: DataFrame, datasets_df: DataFrame) -> DataFrame:
     """Add ``features`` (null when rejected) and ``reason`` (null when accepted)."""
-    cat = small_side(datasets_df.select("dataset_id", F.col("dim").cast("int").alias("_dim"), F.col("delimiter").alias("_sep")))
+    cat = datasets_df.select("dataset_id", F.col("dim").cast("int").alias("_dim"), F.col("delimiter").alias("_sep"))
     j = lines.join(cat, "dataset_id", "left")
     body = F.regexp_replace(F.col("value"), LINE_TRIM, "")
     toks = tokens(F.col("value"), F.col("_sep"))
@@ -80,7 +79,7 @@ def latest_loads(lines: DataFrame) -> DataFrame:
     never lands whole in one task.
     """
     last = lines.groupBy("file_name").agg(F.max("loaded_at").alias("_last"))
-    j = lines.join(small_side(last), "file_name")
+    j = lines.join(last, "file_name")
     return j.where(F.col("loaded_at") == F.col("_last")).drop("_last")
 
 

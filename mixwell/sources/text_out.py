@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from mixwell.functions.ordering import number_rows
 from mixwell.functions.vectors import join_numbers
 from mixwell.plans.em import Mixture, model_rows
+from mixwell.session import fresh_folder, join_parts
 
 
 def model_table(spark: SparkSession, m: Mixture) -> DataFrame:
@@ -50,18 +51,21 @@ def assignment_lines(labelled: DataFrame, id_col: str = "point_id") -> DataFrame
     return labelled.select(id_col, line.alias("line"))
 
 
-def write_lines(lines: DataFrame, path: str, order_by: list[str] | None = None, single_file: bool = False) -> None:
-    """Write a ``line`` column as text files, replacing what is at ``path``.
+def write_lines(lines: DataFrame, path: str) -> None:
+    """Write a ``line`` column as text files, replacing what is at ``path``."""
+    lines.select("line").write.mode("overwrite").text(path)
 
-    Every partition's rows are written; with ``single_file`` the lines are
-    range-ordered into one file (for the combined report).
+
+def write_report(report: DataFrame, path: str) -> None:
+    """Write the lines of a report, ordered by ``line_no``, as the single text file ``path``.
+
+    Ranges of lines are sorted and written in parallel, then their files are
+    joined.  An earlier file is replaced.
     """
-    out = lines
-    if order_by:
-        out = out.orderBy(*order_by)
-    if single_file:
-        out = out.coalesce(1)
-    out.select("line").write.mode("overwrite").text(path)
+    spark = report.sparkSession
+    parts = fresh_folder(spark, "report_parts")
+    report.orderBy("line_no").select("line").write.option("compression", "none").text(parts)
+    join_parts(spark, parts, path)
 
 
 def report_lines(model_block: DataFrame, assignments: DataFrame, id_col: str = "point_id") -> DataFrame:
