@@ -48,14 +48,17 @@ def _typical(toxic: list[set[bytes]], ordinary: list[set[bytes]]) -> list[bytes]
         word = b" " + word + b" "
         return {word[i : i + GRAM] for i in range(max(1, len(word) - GRAM + 1))}
 
-    counts = []
-    for texts in (toxic, ordinary):
-        seen: Counter[bytes] = Counter()
-        for words in texts:
-            seen.update(set().union(*map(grams, words)) if words else ())
-        counts.append(seen)
+    seen: Counter[bytes] = Counter()
+    for words in toxic:
+        seen.update(set().union(*map(grams, words)))
+    often = {g: n for g, n in seen.items() if n >= 3}
+    del seen
+    # Of ordinary texts, which hold far more sequences, only these are counted.
+    usual: Counter[bytes] = Counter()
+    for words in ordinary:
+        usual.update({g for w in words for g in grams(w) if g in often})
     share = len(toxic) / max(1, len(ordinary))
-    marks = {g for g, n in counts[0].items() if n >= 3 and n > 8 * share * (counts[1][g] + 0.5)}
+    marks = {g for g, n in often.items() if n > 8 * share * (usual[g] + 0.5)}
     words = Counter(w for text in toxic for w in text if grams(w) & marks)
     return [w for w, _ in sorted(words.items(), key=lambda x: (-x[1], x[0]))]
 
