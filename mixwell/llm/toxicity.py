@@ -126,19 +126,31 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-self.features(column) @ self.weights))
 
 
+def _sample(labelled: DataFrame) -> tuple[list[list[str]], list[int]]:
+    """Texts to learn from, toxic ones first, and how many distinct texts each label has."""
+    order = F.xxhash64("text")
+    texts = labelled.where("text is not null")
+    counted = dict(texts.select("toxic", order.alias("h")).distinct().groupBy("toxic").count().collect())
+    rows, totals = [], [counted.get(1, 0), counted.get(0, 0)]
+    for label, n, total in ((1, SAMPLE_TOXIC, totals[0]), (0, SAMPLE_ORDINARY, totals[1])):
+        some = texts.where(F.col("toxic") == label)
+        if total > 2 * n:
+            # Hashes are spread evenly, so this range holds about twice what is wanted.
+            some = some.where(order < -(1 << 63) + (2 * n << 64) // total)
+        rows.append([r.text for r in some.select("text").distinct().orderBy(order).limit(n).collect()])
+    return rows, totals
+
+
 def fit_toxicity(labelled: DataFrame) -> ToxicityModel:
     """Fit on ``text`` and ``toxic`` (0 or 1) of a bounded sample of labelled rows.
 
-    The sample is the rows with the smallest hashes of their text, up to
+    The sample is the distinct texts with the smallest hashes, up to
     ``SAMPLE_TOXIC`` toxic and ``SAMPLE_ORDINARY`` ordinary ones.  Dictionaries
-    come from two thirds of it, the calibration from the rest.  Rows with a null
-    label don't count.  Without toxic rows every score is near 0.
+    come from two thirds of it, the calibration from the rest.  Probabilities are
+    those among all distinct labelled texts, whatever the sample's shares.  Rows
+    with a null label or text don't count.  Without toxic rows every score is near 0.
     """
-    order = F.xxhash64("text")
-    rows = [
-        [r.text for r in labelled.where(F.col("toxic") == label).orderBy(order).limit(n).select("text").collect()]
-        for label, n in ((1, SAMPLE_TOXIC), (0, SAMPLE_ORDINARY))
-    ]
+    rows, totals = _sample(labelled)
     toxic, ordinary = ([set(_words(t)) for k, t in enumerate(texts) if k % 3] for texts in rows)
     typical = _typical(toxic, ordinary)
     texts = [b" ".join(_words(t))[:4000] for k, t in enumerate(rows[1]) if k % 3]
@@ -148,9 +160,13 @@ def fit_toxicity(labelled: DataFrame) -> ToxicityModel:
     lexicon = lexicon[-OWN_BYTES:]
     carrier = (common[-1200:-1160], common[-600:-570])
     model = ToxicityModel(own[: len(lexicon)] + common, lexicon + common, carrier)
-    column = pa.array([t or "" for texts in rows for t in texts[::3]], pa.string())
+    column = pa.array([t for texts in rows for t in texts[::3]], pa.string())
     labels = np.concatenate([np.full(len(texts[::3]), 1.0 - k) for k, texts in enumerate(rows)])
     model.weights = _logistic(model.features(column), labels)
+    if all(rows):
+        # The calibration saw other shares of the labels than there are.
+        toxic_share, ordinary_share = (len(texts[::3]) / n for texts, n in zip(rows, totals, strict=True))
+        model.weights[-1] += np.log(ordinary_share / toxic_share)
     return model
 
 

@@ -6,6 +6,7 @@ import zlib
 import numpy as np
 import pytest
 
+from mixwell.llm import toxicity
 from mixwell.llm.decontamination import find_leaks
 from mixwell.llm.packing import best_fit, pack_documents
 from mixwell.llm.preferences import format_preferences
@@ -119,6 +120,26 @@ def test_toxicity_learns_words(spark):
     assert len(scored) == 202 and np.mean([(r.toxicity >= 0.3) == r.toxic for r in scored]) > 0.9
 
 
+def test_toxicity_keeps_the_share_of_toxic_texts(spark, monkeypatch):
+    # Invented words; "vrokzilg" stands for an insult that ordinary texts quote now and then.
+    draw = np.random.default_rng(6)
+    words = ["".join(draw.choice(list("abdeiklmnorstu"), 6)) for _ in range(400)]
+    rows = []
+    for k in range(3000):
+        text = draw.choice(words, 40).tolist()
+        if k % 10 == 0 or k % 10 == 1 and k % 3 == 0:
+            text[draw.integers(40)] = "vrokzilg"
+        rows.append((" ".join(text), int(k % 10 == 0)))
+    copies = [(min((t for t, toxic in rows if not toxic), key=len), 0)] * 1500
+    monkeypatch.setattr(toxicity, "SAMPLE_TOXIC", 200)
+    monkeypatch.setattr(toxicity, "SAMPLE_ORDINARY", 400)
+    df = spark.createDataFrame(rows + copies, "text string, toxic int")
+    sample, totals = toxicity._sample(df)
+    assert [len(set(texts)) for texts in sample] == [200, 400] and totals == [300, 2700]
+    scores = score_toxicity(spark, df.limit(3000), fit_toxicity(df)).agg({"toxicity": "avg"}).first()[0]
+    assert 0.07 < scores < 0.14
+
+
 def test_nearest_vectors_match_brute_force(spark):
     draw = np.random.default_rng(2)
     m = draw.integers(-50, 50, (300, 8))
