@@ -2,7 +2,7 @@
 
 Two zstandard dictionaries are trained, one on ordinary and one on toxic text.
 A word of a text is set into a carrier phrase that both dictionaries know, and
-the window is compressed with each: what toxic texts use and ordinary ones
+the phrase is compressed with each; a long word goes in several windows: what toxic texts use and ordinary ones
 don't comes out shorter with the toxic dictionary.  The distribution of these
 differences over a text's words is calibrated to a probability.
 """
@@ -32,11 +32,31 @@ COMMON_BYTES, OWN_BYTES = 16 << 10, 12 << 10
 #: Differences in bytes from LOWEST on are counted one by one, up to this many.
 LOWEST, STEPS = 3, 6
 GRAM = 5
+#: Bytes that are compressed at a time; longer words are scored in several windows.
+WINDOW = 24
 LEVEL = 9
 #: Words whose differences a worker remembers.
 MEMORY = 2_000_000
 
 
+def _windows(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Words as they are, longer ones in windows of ``WINDOW`` bytes, cut between characters.
+
+    In scripts without spaces, or where other signs separate the words, a whole
+    sentence stands between white space.  Each window begins in the middle of the
+    one before, so that no cut goes through a short word in both.
+    """
+    step = WINDOW // 2
+    parts = np.maximum(1, -((starts - ends) // step) - 1)
+    word = np.repeat(np.arange(len(starts)), parts)
+    first = starts[word] + step * (np.arange(len(word)) - (np.cumsum(parts) - parts)[word])
+    last = np.minimum(first + WINDOW, ends[word])
+    for _ in range(3):  # a character has up to three bytes after its first
+        first = first - ((data[first] & 0xC0) == 0x80)
+        last = last - ((last < ends[word]) & ((data[np.minimum(last, len(data) - 1)] & 0xC0) == 0x80))
+    return first, last
+
+
 def _words(text: str | None) -> list[bytes]:
     return (text or "").encode().translate(LOWER.tobytes()).split()
 
@@ -84,22 +104,21 @@ class ToxicityModel:
         self.__post_init__()
 
     def distances(self, words: list[bytes]) -> list[int]:
-        """Bytes that each word's window saves with the toxic dictionary."""
+        """Bytes that each word saves in its phrase with the toxic dictionary."""
         lengths = []
         for content in (self.ordinary, self.toxic):
             known = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
             known.precompute_compress(level=LEVEL)
             squeeze = zstandard.ZstdCompressor(level=LEVEL, dict_data=known, write_content_size=False, write_dict_id=False)
             left, right = self.carrier
-            # A secret or a link is no word: only the first letters count.
-            lengths.append([len(squeeze.compress(left + b" " + w[:24] + b" " + right)) for w in words])
+            lengths.append([len(squeeze.compress(left + b" " + w + b" " + right)) for w in words])
         return [max(0, a - b) for a, b in zip(*lengths, strict=True)]
 
     def features(self, column: pa.Array) -> np.ndarray:
-        """Per text: how many distinct words reach each difference, and its length."""
+        """Per text: how many distinct windows reach each difference, and how many it has."""
         data, bounds = text_bytes(column)
         data = LOWER[data]
-        starts, ends = word_spans(data, bounds)
+        starts, ends = _windows(data, *word_spans(data, bounds))
         codes = span_hashes(data, starts, ends)
         rows = np.repeat(np.arange(len(column)), np.diff(np.searchsorted(starts, bounds)))
         distinct, first = np.unique(codes, return_index=True)
@@ -118,7 +137,7 @@ class ToxicityModel:
         out = np.zeros((len(column), STEPS + 2))
         np.add.at(out, (pairs[0], np.minimum(pairs[2] - LOWEST, STEPS - 1)), 1)
         out[:, STEPS] = np.log1p(np.diff(np.searchsorted(starts, bounds)))
-        out[:, :STEPS] = np.log1p(out[:, :STEPS])
+        out[:, :STEPS] = np.log1p(out[:, STEPS - 1 :: -1].cumsum(axis=1)[:, ::-1])
         out[:, STEPS + 1] = 1
         return out
 

@@ -15,6 +15,7 @@ from mixwell.llm.token_store import WaveletMatrix, read_documents, write_tokens
 from mixwell.llm.tokens import tokenizer_file
 from mixwell.llm.toxicity import fit_toxicity, score_toxicity
 from mixwell.llm.vector_search import nearest_vectors
+from mixwell.llm.words import word_spans
 
 # Made-up texts; the keys in them are invented for the test.
 KEY = "AKIA" + "Q7" * 8
@@ -118,6 +119,23 @@ def test_toxicity_learns_words(spark):
     test = df.where("doc_id >= 400").union(spark.createDataFrame([(900, None, 0), (901, "", 0)], df.schema))
     scored = score_toxicity(spark, test, model).collect()
     assert len(scored) == 202 and np.mean([(r.toxicity >= 0.3) == r.toxic for r in scored]) > 0.9
+    # The same words without white space between them, the insult far behind.
+    plain = " ".join(words[:30])
+    joined = [(k, t.replace(" ", sign), 0) for sign in "_\u3000" for k, t in enumerate([plain, plain + " vrokzilg quozzpet"])]
+    scores = [r.toxicity for r in score_toxicity(spark, spark.createDataFrame(joined, df.schema).coalesce(1), model).collect()]
+    assert scores[0] < 0.3 <= scores[1] and scores[2] < 0.3 <= scores[3]
+
+
+def test_long_words_are_scored_whole():
+    text = "ab " + "\u8a9e" * 30 + " " + "x" * 50 + "\u00e9\U0001f600" * 9
+    data = np.frombuffer(text.encode(), dtype=np.uint8)
+    starts, ends = toxicity._windows(data, *word_spans(data, np.array([0, len(data)])))
+    assert max(ends - starts) <= toxicity.WINDOW + 3
+    seen = np.zeros(len(data), dtype=bool)
+    for a, b in zip(starts, ends, strict=True):
+        assert data[a:b].tobytes().decode()
+        seen[a:b] = True
+    assert data[~seen].tobytes() == b"  "
 
 
 def test_toxicity_keeps_the_share_of_toxic_texts(spark, monkeypatch):
