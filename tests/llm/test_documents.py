@@ -2,6 +2,7 @@
 
 import os
 import zlib
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -104,6 +105,14 @@ def test_leaks_survive_replaced_words(spark):
     assert got == [(0, 5, 2, 30, 30), (1, 5, 1, 27, 30)]
 
 
+def test_short_leaks_survive_any_three_replaced_words(spark):
+    item = [f"q{k}" for k in range(15)]
+    texts = [["z" if k in gone else w for k, w in enumerate(item)] for gone in combinations(range(15), 3)]
+    docs = spark.createDataFrame([(k, "a " * (k % 2) + " ".join(t)) for k, t in enumerate(texts)], "doc_id long, text string")
+    items = spark.createDataFrame([(5, " ".join(item))], "item_id long, text string")
+    assert find_leaks(spark, docs, items).where("n_same = 12").count() == len(texts)
+
+
 def test_toxicity_learns_words(spark):
     # Invented words stand for insults.
     draw = np.random.default_rng(5)
