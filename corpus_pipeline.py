@@ -30,15 +30,36 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return score_toxicity(spark, docs, model).where(F.col("toxicity") < TOXIC).select(docs.columns)
 
 
+def with_key(docs: DataFrame) -> DataFrame:
+    """``docs`` with their ids in ``own_id``, and in ``doc_id`` one for every row.
+
+    A row without an id gets a number from its text, above the ids in use.
+    """
+    made = F.shiftrightunsigned(F.xxhash64("text"), 2) + F.lit(1 << 62)
+    return docs.withColumn("own_id", F.col("doc_id")).withColumn("doc_id", F.coalesce("doc_id", made))
+
+
+def without_key(docs: DataFrame, columns: list[str]) -> DataFrame:
+    """Undo :func:`with_key`."""
+    return docs.withColumn("doc_id", F.col("own_id")).select(columns)
+
+
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of near duplicates."""
-    groups = near_duplicates(spark, docs).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(groups, "doc_id", "left_semi").select(docs.columns)
+    """Keep the first document of each group of near duplicates.
+
+    Documents without an id are compared too and come last in their group.  Of
+    rows with the same id and text, or the same text and no id, one is kept.
+    """
+    keyed = with_key(docs)
+    groups = near_duplicates(spark, keyed).where("doc_id = component_id").groupBy("doc_id").agg(F.count("*").alias("n"))
+    kept = keyed.join(groups, "doc_id")
+    repeated = kept.where("n > 1").dropDuplicates(["doc_id", "text"])
+    return without_key(kept.where("n = 1").union(repeated), docs.columns)
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that hold no benchmark item."""
-    return without_leaks(spark, docs, table(spark, sf_dir, "benchmark")).select(docs.columns)
+    """Keep the documents that hold no benchmark item, whether they have an id or not."""
+    return without_key(without_leaks(spark, with_key(docs), table(spark, sf_dir, "benchmark")), docs.columns)
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

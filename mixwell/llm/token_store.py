@@ -25,6 +25,8 @@ from mixwell.session import fresh_folder, ship_package
 from mixwell.sources.tables import table
 
 SHARD_SCHEMA = "part int, shard int, n_tokens long, doc_ids binary, sizes binary, zeros binary, planes binary"
+#: Stands for a null ``doc_id`` in the files.
+NO_ID = -(1 << 63)
 
 
 class WaveletMatrix:
@@ -113,7 +115,8 @@ def write_tokens(spark: SparkSession, docs: DataFrame, tokenizer: str, folder: s
     ``tokenizer`` is the path of a tokenizer file that every executor has, for a
     tokenizer that drops white space.  Each text's ids are followed by ``end``; a
     null or empty text is just that.  Documents are dealt out by ranges of ids,
-    and each shard holds those of a few megabytes of text.
+    and each shard holds those of a few megabytes of text.  Rows without an id come
+    first, and repeated rows are stored each.
     """
     ship_package(spark)
 
@@ -135,7 +138,8 @@ def write_tokens(spark: SparkSession, docs: DataFrame, tokenizer: str, folder: s
 
     kinds = {"int": pa.int32(), "long": pa.int64(), "binary": pa.binary()}
     schema = pa.schema([(name, kinds[kind]) for name, kind in (c.split() for c in SHARD_SCHEMA.split(", "))])
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id is not null")
+    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    docs = docs.withColumn("doc_id", F.coalesce("doc_id", F.lit(NO_ID)))
     ordered = docs.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
     ordered.mapInArrow(shards, SHARD_SCHEMA).write.option("compression", "none").parquet(folder)
 
@@ -162,9 +166,10 @@ def read_documents(spark: SparkSession, folder: str) -> DataFrame:
                 ends = np.cumsum(sizes)
                 ids = WaveletMatrix.from_bytes(row["n_tokens"], row["zeros"], row["planes"]).values()
                 checks = [zlib.crc32(ids[b - n : b]) for n, b in zip(sizes.tolist(), ends.tolist(), strict=True)]
+                doc_ids = np.frombuffer(row["doc_ids"], dtype=np.int64)
                 yield pa.RecordBatch.from_arrays(
                     [
-                        pa.array(np.frombuffer(row["doc_ids"], dtype=np.int64)),
+                        pa.array(doc_ids, mask=doc_ids == NO_ID),
                         pa.array(row["start"] + ends - sizes),
                         pa.array(sizes),
                         pa.array(checks, pa.int64()),

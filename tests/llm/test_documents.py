@@ -74,6 +74,13 @@ def test_token_files_round_trip(docs, tmp_path):
         start += n
 
 
+def test_token_files_keep_rows_without_id(spark, tmp_path):
+    rows = spark.createDataFrame([(None, "one two"), (4, "one"), (4, "one"), (None, None)], "doc_id long, text string")
+    write_tokens(spark, rows, tokenizer_file("word_bpe_49k.json"), f"{tmp_path}/tokens")
+    got = read_documents(spark, f"{tmp_path}/tokens").orderBy("start").collect()
+    assert [r.doc_id for r in got] == [None, None, 4, 4]
+
+
 def test_wavelet_matrix():
     values = np.random.default_rng(3).integers(0, 40, 1000).astype(np.uint16)
     matrix = WaveletMatrix.from_bytes(1000, *WaveletMatrix.build(values).to_bytes())
