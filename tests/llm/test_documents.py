@@ -102,6 +102,25 @@ def test_secrets(spark, docs):
     assert rule_spans("secret: token = abcdef") == []
 
 
+def test_network_finds_keys_that_no_rule_knows(spark):
+    # All keys are invented for the test.
+    draw = np.random.default_rng(4)
+
+    def key(letters, n=40):
+        return "".join(draw.choice(list(letters), n))
+
+    mixed = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789"
+    words = ["".join(draw.choice(list("abdeiklmnorstu"), 7)) for _ in range(300)]
+    path = ["/".join(draw.choice(words, 12)) + f"/{k}" for k in range(400)]
+    texts = [f"see {p} for it" for p in path] + [f"token={key(mixed)} is set" for _ in range(400)]
+    texts += [f"then {key('0123456789ABCDEF')} follows" for _ in range(400)]
+    texts += [f"at {p}/{key(mixed)} now" for p in path[:100]]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: len(r.spans) for r in scan_secrets(spark, docs, fit_secrets(spark, docs)).collect()}
+    shares = [np.mean([found[k] > 0 for k in part]) for part in (range(400), range(800, 1200), range(1200, 1300))]
+    assert shares[0] < 0.05 and shares[1] > 0.9 and shares[2] > 0.9
+
+
 def test_leaks_survive_replaced_words(spark):
     item = " ".join(f"q{k}" for k in range(30))
     changed = item.replace("q7 ", "z ").replace("q15 ", "z ").replace("q22 ", "z ")
