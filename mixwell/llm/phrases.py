@@ -25,9 +25,11 @@ from mixwell.session import fresh_folder, ship_package
 from mixwell.sources.tables import table
 
 #: Bytes of text in a chunk; a longer text is a chunk by itself.
-CHUNK_BYTES = 16 << 20
+CHUNK_BYTES = 12 << 20
 #: Chunks that a task may number, and bits for the phrases of a chunk.
 CHUNKS_PER_TASK, CODE_BITS = 1 << 12, 30
+#: Rows of counts that a task hands on at a time.
+COUNTS_PER_BATCH = 100_000
 #: Twice the score of a phrase whose parts never occur apart.
 SCALE = 2_000_000
 
@@ -49,13 +51,15 @@ def _places(text: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     edge[1:-1] = ~inside[:-1]
     edge[bounds] = True
     starts = np.flatnonzero(inside & edge[:-1])
-    owner = np.searchsorted(bounds, starts, side="right") - 1
-    # A word's letters follow those of the word before once separators are gone.
-    kept = np.cumsum(inside)
-    offsets = np.append(kept[starts] - 1, kept[-1] if len(kept) else 0).astype(np.int64)
+    edge[1:-1] = ~inside[1:]
+    edge[bounds] = True
+    lengths = np.flatnonzero(inside & edge[1:]) + 1 - starts
+    # Without the separators, words follow each other directly.
     letters = LOWER[data[inside]]
+    offsets = np.concatenate([[0], np.cumsum(lengths)])
     words = pa.LargeStringArray.from_buffers(len(starts), pa.py_buffer(offsets), pa.py_buffer(letters))
-    piece = np.cumsum(_BREAK[data])[starts] if len(starts) else starts
+    owner = np.searchsorted(bounds, starts, side="right") - 1
+    piece = np.searchsorted(np.flatnonzero(_BREAK[data]), starts)
     new = (np.diff(piece) > 0) | (np.diff(owner) > 0)
     return words, owner, np.arange(len(starts)) + np.concatenate([[0], np.cumsum(new)])[: len(starts)]
 
@@ -106,15 +110,17 @@ def _row(chunk: int, **lists: pa.Array) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array([chunk]), *values], names=["chunk", *lists])
 
 
-def _extended(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _extended(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Merge of a relation with itself at adjacent places.
 
-    Returns the places where a longer phrase starts, its code there, and for each
-    code the two phrases it joins, as ``left << 32 | right``.
+    Returns the places where a longer phrase starts, and the two phrases it joins
+    there as ``left << 32 | right``.
     """
     at = np.flatnonzero((codes[:-1] >= 0) & (codes[1:] >= 0))
-    pairs = pa.array(codes[at].astype(np.int64) << 32 | codes[at + 1]).dictionary_encode()
-    return at, pairs.indices.to_numpy(), pairs.dictionary.to_numpy()
+    pairs = codes[at].astype(np.int64)
+    pairs <<= 32
+    pairs |= codes[at + 1]
+    return at, pairs
 
 
 def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, dict[str, np.ndarray]]]:
@@ -126,34 +132,36 @@ def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, dict[str, np
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How often each longer phrase of a chunk occurs there."""
+    """How often each longer phrase of a chunk occurs there.
+
+    The phrases come sorted, and their codes number them in this order.
+    """
     for chunk, row in _rows(batches):
-        _, code, pairs = _extended(row["codes"])
-        columns = {
-            "chunk": np.full(len(pairs), chunk),
-            "code": np.arange(len(pairs), dtype=np.int32),
-            "left": row["groups"][pairs >> 32],
-            "right": row["groups"][pairs & 0xFFFFFFFF],
-            "n": np.bincount(code, minlength=len(pairs)),
-        }
-        yield from pa.table(columns).to_batches(max_chunksize=100_000)
+        pairs, n = np.unique(_extended(row["codes"])[1], return_counts=True)
+        for k in range(0, len(pairs), COUNTS_PER_BATCH):
+            part = pairs[k : k + COUNTS_PER_BATCH]
+            columns = {
+                "here": (chunk << CODE_BITS) + np.arange(k, k + len(part)),
+                "left": row["groups"][part >> 32],
+                "right": row["groups"][part & 0xFFFFFFFF],
+                "n": n[k : k + COUNTS_PER_BATCH],
+            }
+            yield pa.RecordBatch.from_pydict(columns)
 
 
 def _keep(first: bool):
-    """Occurrences of the frequent phrases of a chunk, which get new codes."""
+    """Occurrences of the frequent phrases of a chunk, which get new codes in the order of their groups."""
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk, row in _rows(batches):
-            codes = row["codes"]
-            if first:
-                at, code = np.flatnonzero(codes >= 0), codes[codes >= 0]
-            else:
-                at, code, _ = _extended(codes)
-            new = np.full(max(int(code.max(initial=0)), int(row["kept"].max(initial=0))) + 1, -1, dtype=np.int32)
-            new[row["kept"]] = np.arange(len(row["kept"]), dtype=np.int32)
+            codes, order = row["codes"], np.argsort(row["kept_groups"])
+            at, found = (np.flatnonzero(codes >= 0), codes[codes >= 0]) if first else _extended(codes)
+            known = np.arange(found.max(initial=-1) + 1) if first else np.unique(found)
+            new = np.full(len(known), -1, dtype=np.int32)
+            new[row["kept"][order]] = np.arange(len(order), dtype=np.int32)
             out = np.full(len(codes), -1, dtype=np.int32)
-            out[at] = new[code]
-            yield _row(chunk, codes=pa.array(out), groups=pa.array(row["kept_groups"]))
+            out[at] = new[found if first else np.searchsorted(known, found)]
+            yield _row(chunk, codes=pa.array(out), groups=pa.array(row["kept_groups"][order]))
 
     return keep
 
@@ -171,19 +179,24 @@ def frequent_phrases(spark: SparkSession, docs: DataFrame, support: int = 30, lo
     folder = fresh_folder(spark, "phrases")
 
     def stored(df: DataFrame, name: str) -> DataFrame:
-        df.write.parquet(f"{folder}/{name}")
+        df.write.option("compression", "zstd").parquet(f"{folder}/{name}")
         return spark.read.schema(df.schema).parquet(f"{folder}/{name}")
 
     def frequent(counts: DataFrame, keys: list[str], name: str) -> DataFrame:
-        """The counts of frequent phrases, with ``a`` over all chunks and a ``group`` number common to them."""
-        here = F.shiftleft("chunk", CODE_BITS) + F.col("code")
+        """Which phrases of which chunk are frequent.
+
+        ``here`` is a chunk and a code in it.  All chunks name a phrase by the
+        smallest ``here`` it has, its ``group``; that row also holds the keys.
+        """
         same = Window.partitionBy(*keys)
-        counts = counts.withColumn("a", F.sum("n").over(same)).withColumn("group", F.min(here).over(same))
-        return stored(counts.where(F.col("a") >= support).withColumn("first", here == F.col("group")).drop("n"), name)
+        counts = counts.withColumn("a", F.sum("n").over(same)).withColumn("group", F.min("here").over(same))
+        own = [F.when(F.col("here") == F.col("group"), F.col(k)).alias(k) for k in keys]
+        return stored(counts.where(F.col("a") >= support).select("here", "group", "a", *own), name)
 
     def semi_join(relation: DataFrame, kept: DataFrame, name: str) -> DataFrame:
         # One row for each chunk; what it gathers is at most what the chunk holds.
-        own = kept.groupBy("chunk").agg(F.collect_list(F.struct("code", "group")).alias("k"))
+        code = F.col("here").bitwiseAND((1 << CODE_BITS) - 1).cast("int")
+        own = kept.groupBy(F.shiftright("here", CODE_BITS).alias("chunk")).agg(F.collect_list(F.struct(code.alias("code"), "group")).alias("k"))
         own = own.select("chunk", F.col("k.code").alias("kept"), F.col("k.group").alias("kept_groups"))
         joined = relation.select("chunk", "codes").join(own, "chunk")
         return stored(joined.mapInArrow(_keep(name == "relation1"), RELATION), name)
@@ -191,17 +204,19 @@ def frequent_phrases(spark: SparkSession, docs: DataFrame, support: int = 30, lo
     texts = docs.select("text", F.coalesce("lang", F.lit("und")).alias("lang"))
     words = "chunk long, codes array<int>, groups array<struct<lang: string, word: string, n: long>>"
     relation = stored(texts.mapInArrow(_chunks, words), "words")
-    counts = relation.select("chunk", F.posexplode("groups").alias("code", "g")).select("chunk", "code", "g.*")
+    counts = relation.select("chunk", F.posexplode("groups").alias("code", "g"))
+    here = F.shiftleft("chunk", CODE_BITS) + F.col("code")
+    counts = counts.select(here.alias("here"), "g.*")
     totals = counts.groupBy("lang").agg(F.sum("n").alias("n"))
     kept = frequent(counts, ["lang", "word"], "frequent1")
-    found = [kept.where("first").select("group", "lang", F.col("word").alias("phrase"), F.col("word").alias("last"), "a")]
+    found = [kept.where("here = group").select("group", "lang", F.col("word").alias("phrase"), F.col("word").alias("last"), "a")]
     for size in range(2, longest + 1):
         relation = semi_join(relation, kept, f"relation{size - 1}")
-        counts = relation.mapInArrow(_count, "chunk long, code int, left long, right long, n long")
+        counts = relation.mapInArrow(_count, "here long, left long, right long, n long")
         kept = frequent(counts, ["left", "right"], f"frequent{size}")
         left = found[-1].select(F.col("group").alias("left"), "lang", "phrase")
         right = found[-1].select(F.col("group").alias("right"), "last")
-        longer = kept.where("first").select("group", "left", "right", "a").join(left, "left").join(right, "right")
+        longer = kept.where("here = group").select("group", "left", "right", "a").join(left, "left").join(right, "right")
         found.append(stored(longer.select("group", "lang", F.concat_ws(" ", "phrase", "last").alias("phrase"), "last", "a"), f"phrases{size}"))
     sized = [f.select("lang", "phrase", F.lit(k + 1).alias("size"), "a") for k, f in enumerate(found)]
     return reduce(DataFrame.union, sized), totals
