@@ -65,7 +65,11 @@ def _places(text: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
 
 
 def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The relation of single words: ``chunk``, ``codes`` by place (-1: none) and the ``groups`` they stand for."""
+    """The relation of single words.
+
+    A row is a ``chunk``: the number of its ``places``, the code at each (-1: none)
+    and the ``groups`` that the codes stand for.
+    """
     context = TaskContext.get()
     number = context.partitionId() * CHUNKS_PER_TASK if context else 0
 
@@ -89,7 +93,7 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             names=["lang", "word", "n"],
         )
         number += 1
-        return _row(number - 1, codes=pa.array(codes), groups=groups)
+        return _row(number - 1, codes, groups)
 
     waiting: list[pa.RecordBatch] = []
     size = 0
@@ -104,10 +108,25 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield relation(waiting)
 
 
-def _row(chunk: int, **lists: pa.Array) -> pa.RecordBatch:
-    """One row with the number of a chunk and its arrays as lists."""
-    values = [pa.ListArray.from_arrays(pa.array([0, len(v)], pa.int32()), v) for v in lists.values()]
-    return pa.RecordBatch.from_arrays([pa.array([chunk]), *values], names=["chunk", *lists])
+def _packed(codes: np.ndarray) -> bytes:
+    """Codes as compressed bytes, first bytes first: most codes are small."""
+    return pa.compress(codes.astype("<i4").view(np.uint8).reshape(-1, 4).T.tobytes(), codec="zstd", asbytes=True)
+
+
+def _unpacked(packed: bytes, n: int) -> np.ndarray:
+    raw = pa.decompress(packed, decompressed_size=4 * n, codec="zstd", asbytes=True)
+    return np.ascontiguousarray(np.frombuffer(raw, np.uint8).reshape(4, n).T).view("<i4").reshape(n)
+
+
+def _row(chunk: int, codes: np.ndarray, groups: pa.Array) -> pa.RecordBatch:
+    """A chunk's row of a relation."""
+    columns = [
+        pa.array([chunk]),
+        pa.array([len(codes)]),
+        pa.array([_packed(codes)]),
+        pa.ListArray.from_arrays(pa.array([0, len(groups)], pa.int32()), groups),
+    ]
+    return pa.RecordBatch.from_arrays(columns, names=["chunk", "places", "codes", "groups"])
 
 
 def _extended(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -123,12 +142,12 @@ def _extended(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return at, pairs
 
 
-def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, dict[str, np.ndarray]]]:
+def _rows(batches: Iterator[pa.RecordBatch], *lists: str) -> Iterator[tuple[np.ndarray, ...]]:
+    """Number, codes and some lists of each chunk."""
     for batch in batches:
         for i in range(batch.num_rows):
-            row = {n: batch.column(n)[i] for n in batch.schema.names}
-            chunk = row.pop("chunk").as_py()
-            yield chunk, {n: v.values.to_numpy(zero_copy_only=False) for n, v in row.items()}
+            chunk, places, codes = (batch.column(name)[i].as_py() for name in ("chunk", "places", "codes"))
+            yield chunk, _unpacked(codes, places), *(batch.column(n)[i].values.to_numpy() for n in lists)
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -136,14 +155,14 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     The phrases come sorted, and their codes number them in this order.
     """
-    for chunk, row in _rows(batches):
-        pairs, n = np.unique(_extended(row["codes"])[1], return_counts=True)
+    for chunk, codes, groups in _rows(batches, "groups"):
+        pairs, n = np.unique(_extended(codes)[1], return_counts=True)
         for k in range(0, len(pairs), COUNTS_PER_BATCH):
             part = pairs[k : k + COUNTS_PER_BATCH]
             columns = {
                 "here": (chunk << CODE_BITS) + np.arange(k, k + len(part)),
-                "left": row["groups"][part >> 32],
-                "right": row["groups"][part & 0xFFFFFFFF],
+                "left": groups[part >> 32],
+                "right": groups[part & 0xFFFFFFFF],
                 "n": n[k : k + COUNTS_PER_BATCH],
             }
             yield pa.RecordBatch.from_pydict(columns)
@@ -153,20 +172,23 @@ def _keep(first: bool):
     """Occurrences of the frequent phrases of a chunk, which get new codes in the order of their groups."""
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk, row in _rows(batches):
-            codes, order = row["codes"], np.argsort(row["kept_groups"])
+        for chunk, codes, kept, groups in _rows(batches, "kept", "kept_groups"):
+            order = np.argsort(kept)
             at, found = (np.flatnonzero(codes >= 0), codes[codes >= 0]) if first else _extended(codes)
-            known = np.arange(found.max(initial=-1) + 1) if first else np.unique(found)
-            new = np.full(len(known), -1, dtype=np.int32)
-            new[row["kept"][order]] = np.arange(len(order), dtype=np.int32)
+            frequent = kept[order] if first else np.unique(found)[kept[order]]
+            nearest = np.minimum(np.searchsorted(frequent, found), len(frequent) - 1)
+            same = frequent[nearest] == found
+            new = np.empty(len(order), dtype=np.int32)
+            by_group = np.argsort(groups[order])
+            new[by_group] = np.arange(len(order))
             out = np.full(len(codes), -1, dtype=np.int32)
-            out[at] = new[found if first else np.searchsorted(known, found)]
-            yield _row(chunk, codes=pa.array(out), groups=pa.array(row["kept_groups"][order]))
+            out[at[same]] = new[nearest[same]]
+            yield _row(chunk, out, pa.array(groups[order][by_group]))
 
     return keep
 
 
-RELATION = "chunk long, codes array<int>, groups array<long>"
+RELATION = "chunk long, places long, codes binary, groups array<long>"
 
 
 def frequent_phrases(spark: SparkSession, docs: DataFrame, support: int = 30, longest: int = 4) -> tuple[DataFrame, DataFrame]:
@@ -198,15 +220,14 @@ def frequent_phrases(spark: SparkSession, docs: DataFrame, support: int = 30, lo
         code = F.col("here").bitwiseAND((1 << CODE_BITS) - 1).cast("int")
         own = kept.groupBy(F.shiftright("here", CODE_BITS).alias("chunk")).agg(F.collect_list(F.struct(code.alias("code"), "group")).alias("k"))
         own = own.select("chunk", F.col("k.code").alias("kept"), F.col("k.group").alias("kept_groups"))
-        joined = relation.select("chunk", "codes").join(own, "chunk")
+        joined = relation.drop("groups").join(own, "chunk")
         return stored(joined.mapInArrow(_keep(name == "relation1"), RELATION), name)
 
     texts = docs.select("text", F.coalesce("lang", F.lit("und")).alias("lang"))
-    words = "chunk long, codes array<int>, groups array<struct<lang: string, word: string, n: long>>"
-    relation = stored(texts.mapInArrow(_chunks, words), "words")
-    counts = relation.select("chunk", F.posexplode("groups").alias("code", "g"))
-    here = F.shiftleft("chunk", CODE_BITS) + F.col("code")
-    counts = counts.select(here.alias("here"), "g.*")
+    schema = "chunk long, places long, codes binary, groups array<struct<lang: string, word: string, n: long>>"
+    relation = stored(texts.mapInArrow(_chunks, schema), "words")
+    words = relation.select("chunk", F.posexplode("groups").alias("code", "g"))
+    counts = words.select((F.shiftleft("chunk", CODE_BITS) + F.col("code")).alias("here"), "g.*")
     totals = counts.groupBy("lang").agg(F.sum("n").alias("n"))
     kept = frequent(counts, ["lang", "word"], "frequent1")
     found = [kept.where("here = group").select("group", "lang", F.col("word").alias("phrase"), F.col("word").alias("last"), "a")]
