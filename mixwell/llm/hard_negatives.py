@@ -126,7 +126,9 @@ def meet(vectors: DataFrame, anchors: DataFrame, keys: list[str]) -> DataFrame:
         df = df.withColumn(other, F.explode(F.expr(f"sequence(0, n_{other} - 1)")))
         return df.select(*keys, "i", "j", F.lit(is_anchor).alias("is_anchor"), "vec_id", "label", "vector", bounds.alias("bounds"))
 
-    return dealt(anchors, "i", "j", True).union(dealt(vectors, "j", "i", False))
+    met = dealt(anchors, "i", "j", True).union(dealt(vectors, "j", "i", False))
+    # A fixed number of partitions: the rows are few bytes but much work, so they must not be put together.
+    return met.repartition(int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys, "i", "j")
 
 
 FOUND = "anchor_id long, nth int, vec_id long, score long"
