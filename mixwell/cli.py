@@ -13,47 +13,11 @@ from __future__ import annotations
 
 import argparse
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from mixwell.sources.point_text import tokens
-
-
-def text_lines(spark: SparkSession, path: str, sep: str) -> tuple[DataFrame, DataFrame]:
-    """Lines of the text input as a one-point-set table, and its catalogue.
-
-    Line ids come from the file and the position within its split, and
-    the dimension is the most common token count.
-    """
-    raw = spark.read.text(path).select(
-        F.col("value"),
-        F.input_file_name().alias("file_name"),
-        F.monotonically_increasing_id().alias("line_id"),
-    )
-    lines = raw.select(
-        "line_id",
-        F.lit(0).cast("long").alias("dataset_id"),
-        "file_name",
-        F.col("line_id").alias("line_no"),
-        "value",
-        F.current_timestamp().cast("timestamp_ntz").alias("loaded_at"),
-    )
-    counts = (
-        lines.select(F.size(tokens(F.col("value"), F.lit(sep))).alias("d"))
-        .where(F.col("d") > 0)
-        .groupBy("d")
-        .count()
-        .orderBy(F.col("count").desc(), F.col("d"))
-        .limit(1)
-        .collect()
-    )
-    dim = counts[0]["d"] if counts else 1
-    cat = spark.createDataFrame([(0, dim, sep)], "dataset_id long, dim int, delimiter string")
-    return lines, cat
+from pyspark.sql import SparkSession
 
 
 def main(argv: list[str] | None = None) -> None:
-    from mixwell.plans.text_jobs import cluster_lines
+    from mixwell.plans.text_jobs import CannotFit, cluster_file
 
     ap = argparse.ArgumentParser(description="Gaussian-mixture clustering of a delimited text file")
     ap.add_argument("input")
@@ -66,8 +30,10 @@ def main(argv: list[str] | None = None) -> None:
     a = ap.parse_args(argv)
     sep = " " if a.sep == "space" else a.sep
     spark = SparkSession.builder.appName("mixwell-cluster").getOrCreate()
-    lines, cat = text_lines(spark, a.input, sep)
-    cluster_lines(spark, lines, cat, 0, a.k, a.output, a.order, a.seed, a.max_iter, start_by="features")
+    try:
+        cluster_file(spark, a.input, a.k, a.output, a.order, a.seed, sep, a.max_iter)
+    except CannotFit as reason:
+        raise SystemExit(str(reason)) from None
     summary = spark.read.json(f"{a.output}/summary").collect()[0]
     print(f"iterations={summary['iterations']} log_likelihood={summary['log_likelihood']}")
     for row in spark.read.parquet(f"{a.output}/model").orderBy("component").collect():

@@ -85,3 +85,9 @@ def score_wide(points: DataFrame, models: dict, pass_cols: list[str]) -> DataFra
     in_fields = {f.name: f for f in src.schema.fields}
     schema = T.StructType([in_fields[c] for c in pass_cols] + OUT_FIELDS)
     return src.mapInArrow(_make_scorer(by_dataset, pass_cols), schema)
+
+
+def score_under(points: DataFrame, model, keep: list[str]) -> DataFrame:
+    """``keep``, responsibilities, log_likelihood and cluster of every point under one ``Mixture``."""
+    src = points.select(*keep, *(["features"] if "features" not in keep else [])).withColumn("dataset_id", F.lit(0).cast("long"))
+    return score_wide(src, {0: (0, model)}, keep).drop("model_id")

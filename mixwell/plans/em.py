@@ -71,34 +71,47 @@ class FitResult:
 
 
 def factor_mixture(m: Mixture) -> dict:
-    """Per-component scoring factors of a model (done on the driver)."""
-    comps = []
+    """Scoring factors of a model (done on the driver).
+
+    The kept eigenvectors of all components, each over the root of its
+    eigenvalue, stand side by side in one d x R matrix, R being the sum of
+    the ranks.  One product with it gives every point's coordinates under
+    every component, whether the covariances are singular or not.
+    """
+    comps, factors, offsets, const = [], [], [], []
+    # Points are shifted to the middle of the model, so that large coordinates keep their precision.
+    shift = m.weights @ m.means / m.weights.sum()
     for k in range(m.k):
         f = linalg.factor(m.covs[k])
         w = float(m.weights[k])
-        comps.append(
-            {
-                "log_weight": math.log(w) if w > 0 else -math.inf,
-                "mean": m.means[k].astype(float),
-                "evecs": np.asarray(f["evecs"], dtype=float).reshape(f["rank"], m.d),
-                "inv_evals": 1.0 / np.asarray(f["evals"], dtype=float),
-                "log_pdet": f["log_pdet"],
-            }
-        )
-    return {"d": m.d, "k": m.k, "comps": comps}
+        comp = {
+            "log_weight": math.log(w) if w > 0 else -math.inf,
+            "mean": m.means[k].astype(float),
+            "evecs": np.asarray(f["evecs"], dtype=float).reshape(f["rank"], m.d),
+            "inv_evals": 1.0 / np.asarray(f["evals"], dtype=float),
+            "log_pdet": f["log_pdet"],
+        }
+        comps.append(comp)
+        factors.append(comp["evecs"].T * np.sqrt(comp["inv_evals"]))
+        offsets.append((comp["mean"] - shift) @ factors[-1])
+        const.append(comp["log_weight"] - 0.5 * (m.d * LN_2PI + comp["log_pdet"]))
+    ranks = [f.shape[1] for f in factors]
+    return {
+        "d": m.d,
+        "k": m.k,
+        "comps": comps,
+        "shift": shift,
+        "factor": np.hstack(factors),
+        "offset": np.concatenate(offsets),
+        "owner": np.repeat(np.eye(m.k), ranks, axis=0),
+        "const": np.array(const),
+    }
 
 
 def log_terms(x: np.ndarray, fac: dict) -> np.ndarray:
     """l_ik = ln w_k + ln N(x_i; mu_k, Sigma_k) under the pseudo-inverse."""
-    n = x.shape[0]
-    out = np.empty((n, fac["k"]))
-    d = fac["d"]
-    for k, c in enumerate(fac["comps"]):
-        y = x - c["mean"]
-        p = y @ c["evecs"].T
-        m = (p * p) @ c["inv_evals"]
-        out[:, k] = c["log_weight"] - 0.5 * (d * LN_2PI + c["log_pdet"] + m)
-    return out
+    z = (x - fac["shift"]) @ fac["factor"] - fac["offset"]
+    return fac["const"] - 0.5 * (z * z) @ fac["owner"]
 
 
 def mixture_scores(x: np.ndarray, fac: dict):

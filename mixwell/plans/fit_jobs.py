@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import json
+from functools import reduce
 
 import numpy as np
 from pyspark import StorageLevel
@@ -269,7 +270,8 @@ def daily_warm_refit(spark: SparkSession, root: str, dataset_id: int = 101, k: i
     time as its point's current row; each day's fit then reads only the
     rows current at the end of that day.  Each finished day's model is
     committed to a versioned table tagged with the date; a restart skips
-    finished days and continues from the last one's model.
+    finished days and continues from the last one's model.  Days whose input
+    has changed since are fitted again, and only their newest models returned.
     """
     name = f"daily_refit/{data_tag(root)}/{dataset_id}-{k}-{seed}-{order}-{max_iter}"
     table = VersionedTable(spark, state_path or job_folder(spark, name))
@@ -280,7 +282,7 @@ def daily_warm_refit(spark: SparkSession, root: str, dataset_id: int = 101, k: i
         .select("point_id", "features", "from_day", "to_day")
         .persist(StorageLevel.MEMORY_AND_DISK)
     )
-    seen = ""
+    seen, current = "", []
     schema = T.StructType([T.StructField("arrival_date", T.DateType())] + FIT_FIELDS)
     prev: Mixture | None = None
     try:
@@ -290,6 +292,7 @@ def daily_warm_refit(spark: SparkSession, root: str, dataset_id: int = 101, k: i
             tag = f"{day.isoformat()}-{seen}"
             done = table.read(tag)
             if done is not None:
+                current.append(done)
                 rows = done.collect()
                 if rows:
                     prev = mixture_from_rows([r.asDict() for r in rows])
@@ -308,16 +311,11 @@ def daily_warm_refit(spark: SparkSession, root: str, dataset_id: int = 101, k: i
                 break
             rows = [tuple([day] + [r[f.name] for f in FIT_FIELDS]) for r in fit_rows(res)]
             table.write(spark.createDataFrame(rows, schema).coalesce(1), tag)
+            current.append(table.read(tag))
             prev = res.model
     finally:
         dated.unpersist()
-    frames = [table.read(v[1]) for v in table.versions()]
-    if not frames:
-        return spark.createDataFrame([], schema)
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+    return reduce(DataFrame.unionByName, current) if current else spark.createDataFrame([], schema)
 
 
 def sample_gaussian(spark: SparkSession, root: str, model_id: int = 7001, component: int = 0,

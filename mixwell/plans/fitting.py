@@ -7,6 +7,8 @@ Results come back as small DataFrames of model rows.
 
 from __future__ import annotations
 
+import logging
+
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -69,6 +71,11 @@ def fit_rows(res: FitResult) -> list[dict]:
 
 
 def fit_frame(spark: SparkSession, res: FitResult | None) -> DataFrame:
+    """The fitted model as rows; a failed fit has none, and the log says why."""
+    if res is None:
+        logging.getLogger(__name__).warning("fit failed: fewer points than components, or none asked for")
+    elif res.status != "ok":
+        logging.getLogger(__name__).warning("fit failed: %s", res.message)
     rows = fit_rows(res) if res is not None else []
     return spark.createDataFrame([tuple(r[f.name] for f in FIT_FIELDS) for r in rows], FIT_SCHEMA)
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from mixwell.operators import models as M
 from mixwell.operators import points as P
 from mixwell.operators import scoring as S
+from mixwell.operators.imputation import impute_missing
 from mixwell.sources import tables as tb
 
 
@@ -299,3 +300,8 @@ def weekly_likelihood_drift(spark: SparkSession, root: str, model_id: int = 7001
         F.avg("log_likelihood").alias("mean_log_likelihood"),
         F.count(F.when(F.col("log_likelihood") < threshold, 1)).alias("n_below"),
     )
+
+
+def impute_missing_features(spark: SparkSession, root: str) -> DataFrame:
+    """Points with missing elements, filled in under every valid model of their point set."""
+    return impute_missing(tb.points(spark, root), tb.models(spark, root), tb.datasets(spark, root))

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mixwell.functions.linalg import factor
 from mixwell.functions.moments import group_moments
 from mixwell.functions.vectors import LN_2PI, all_finite
+from mixwell.operators.wide_scoring import score_under
 from mixwell.plans.em import FitSettings
 from mixwell.plans.fitting import fit_frame, fit_points
 from mixwell.plans.labels import label_with
@@ -133,3 +135,24 @@ def embedding_label_gaussians(spark: SparkSession, root: str) -> DataFrame:
     return scored.select(
         "vec_id", "label", F.element_at(lookup, F.col("cluster") + 1).alias("predicted"), "log_likelihood"
     )
+
+
+def score_wide_vectors(spark: SparkSession, root: str, k: int = 10, seed: int = 1, order: int = 6,
+                       max_iter: int = 1000) -> DataFrame:
+    """Fit a mixture to the embeddings, then score and label every one of them.
+
+    With fewer points than dimensions in a component its covariance is
+    singular.  The fit goes on with the pseudo-inverse, and ``rank`` tells how
+    many directions of the point's cluster have any spread.  Too few points for
+    ``k`` components give no rows.
+    """
+    pts = embedding_points(spark, root).select("vec_id", "features").persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        res = fit_points(pts, k, seed, "vec_id", FitSettings(order, max_iter, 0.0))
+    finally:
+        pts.unpersist()
+    if res is None or res.status != "ok":
+        return fit_frame(spark, res).selectExpr("0L as vec_id", "log_likelihood", "component as cluster", "0 as rank")
+    ranks = F.array(*[F.lit(factor(c)["rank"]) for c in res.model.covs])
+    scored = score_under(pts, res.model, ["vec_id"])
+    return scored.select("vec_id", "log_likelihood", "cluster", F.get(ranks, F.col("cluster")).alias("rank"))

@@ -10,12 +10,14 @@ from pyspark.sql import functions as F
 from mixwell.operators import models as M
 from mixwell.operators import points as P
 from mixwell.operators import scoring as S
+from mixwell.operators.wide_scoring import score_under
 from mixwell.plans.em import FitSettings
 from mixwell.plans.fitting import fit_points
 from mixwell.plans.labels import label_with
 from mixwell.session import fresh_folder
 from mixwell.sources import point_text as PT
 from mixwell.sources import tables as tb
+from mixwell.sources.report_in import numbered_lines, read_report
 from mixwell.sources.text_out import assignment_lines, model_lines, model_table, report_lines, write_lines, write_report
 
 
@@ -105,7 +107,7 @@ class CannotFit(ValueError):
 
 
 def cluster_lines(spark: SparkSession, lines: DataFrame, datasets_df: DataFrame, dataset_id: int, k: int,
-                  output: str, order: int = 6, seed: int = 1, max_iter: int = 1000, start_by: str = "line_id") -> DataFrame:
+                  output: str, order: int = 6, seed: int = 1, max_iter: int = 1000) -> DataFrame:
     """The whole clustering job on a point set's text lines.
 
     Reads the accepted lines (rejects go to ``<output>/quarantine``), fits
@@ -114,14 +116,11 @@ def cluster_lines(spark: SparkSession, lines: DataFrame, datasets_df: DataFrame,
     and a summary with the iteration count and final log-likelihood, all
     replacing earlier output at ``output``.  Returns ``line_id, features,
     cluster``; on failure (too few points, K < 1, a collapsed component)
-    raises without writing model or labels.  The starting points are drawn
-    by ``start_by``: line ids, or ``features`` where ids depend on how the
-    file is split.
+    raises without writing model or labels.
     """
     lines = lines.where(F.col("dataset_id") == dataset_id)
     accepted, rejected = PT.read_point_lines(lines, datasets_df)
-    drawn = accepted.select(F.xxhash64(start_by).alias("draw") if start_by != "line_id" else "line_id", "features")
-    res = fit_points(drawn, k, seed, drawn.columns[0], FitSettings(order, max_iter, 0.0))
+    res = fit_points(accepted.select("line_id", "features"), k, seed, "line_id", FitSettings(order, max_iter, 0.0))
     if res is None:
         raise CannotFit(f"cannot fit {k} components: fewer points than components or K < 1")
     if res.status != "ok":
@@ -178,3 +177,47 @@ def label_text_file_with_model(spark: SparkSession, root: str, dataset_id: int =
     stored = spark.read.parquet(f"{out}/labels")
     write_lines(assignment_lines(stored, "line_id"), f"{out}/assignments")
     return stored
+
+
+def cluster_file(spark: SparkSession, path: str, k: int, output: str, order: int = 6, seed: int = 1,
+                 sep: str = ",", max_iter: int = 1000) -> DataFrame:
+    """Cluster a plain text file, one point a line, that no catalogue describes.
+
+    The dimension is the most common number of tokens among lines that aren't
+    blank, the smaller on a tie.  The rest is :func:`cluster_lines`, with
+    the lines' numbers as ids.  Returns ``line_no``, ``features``, ``cluster``.
+    """
+    lines = numbered_lines(spark, path)
+    words = PT.tokens(F.col("value"), F.lit(sep))
+    sizes = lines.select(words.alias("t")).where("t <> array('')").groupBy(F.size("t").alias("d")).count()
+    common = sizes.orderBy(F.desc("count"), "d").first()
+    catalogue = spark.createDataFrame([(0, common["d"] if common else 1, sep)], "dataset_id long, dim int, delimiter string")
+    lines = lines.select(
+        F.col("line_no").alias("line_id"),
+        F.lit(0).cast("long").alias("dataset_id"),
+        F.lit(path).alias("file_name"),
+        "line_no",
+        "value",
+        F.lit("1970-01-01").cast("timestamp_ntz").alias("loaded_at"),
+    )
+    labelled = cluster_lines(spark, lines, catalogue, 0, k, output, order, seed, max_iter)
+    return labelled.withColumnRenamed("line_id", "line_no")
+
+
+def import_report(spark: SparkSession, path: str, output: str) -> DataFrame:
+    """Bring a saved cluster report back as tables.
+
+    Writes ``<output>/model`` (component, weight, mean, cov) and
+    ``<output>/points``, replacing earlier ones.  Returns the points: ``line_no``,
+    ``features``, the saved ``cluster``, and ``log_likelihood`` under the model.
+    """
+    model, points = read_report(spark, path)
+    model_table(spark, model).write.mode("overwrite").parquet(f"{output}/model")
+    points = points.withColumnRenamed("cluster", "saved")
+    if model.k:
+        points = score_under(points, model, ["line_no", "features", "saved"])
+    else:
+        points = points.withColumn("log_likelihood", F.lit(None).cast("double"))
+    scored = points.select("line_no", "features", F.col("saved").alias("cluster"), "log_likelihood")
+    scored.write.mode("overwrite").parquet(f"{output}/points")
+    return spark.read.parquet(f"{output}/points")

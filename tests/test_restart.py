@@ -110,3 +110,22 @@ def test_line_breaks_end_no_number(spark):
 
     texts = spark.createDataFrame([("1",), ("1\r",), ("1\n",), ("1\u0085",)], "t string")
     assert [r[0] for r in texts.select(F.col("t").rlike(NUMBER_PATTERN)).collect()] == [True, False, False, False]
+
+
+def test_daily_models_of_changed_days_are_replaced(spark, data_dir, tmp_path):
+    """Days are returned once each, also after rows of an early day arrive later."""
+    source = f"{data_dir}/sf0.001"
+    points = spark.read.parquet(f"{source}/points.parquet").where("dataset_id = 101")
+    first = points.agg(F.min("arrived_at")).first()[0]
+    some = points.where(F.col("arrived_at") < F.lit(first) + F.expr("interval 20 days"))
+    datasets = spark.read.parquet(f"{source}/vector_datasets.parquet")
+    for folder, rows in (("before", some), ("after", some.union(some.limit(3).withColumn("point_id", -F.col("point_id") - 1)))):
+        rows.write.parquet(str(tmp_path / folder / "points.parquet"))
+        datasets.write.parquet(str(tmp_path / folder / "vector_datasets.parquet"))
+    state = str(tmp_path / "state")
+    before = fit_jobs.daily_warm_refit(spark, str(tmp_path / "before"), state_path=state).collect()
+    after = fit_jobs.daily_warm_refit(spark, str(tmp_path / "after"), state_path=state).collect()
+    assert len(before) == len({(r["arrival_date"], r["component"]) for r in before}) > 0
+    assert len(after) == len({(r["arrival_date"], r["component"]) for r in after}) > 0
+    fresh = fit_jobs.daily_warm_refit(spark, str(tmp_path / "after"), state_path=str(tmp_path / "fresh")).collect()
+    assert sorted(map(tuple, after)) == sorted(map(tuple, fresh))
