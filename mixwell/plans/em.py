@@ -66,6 +66,8 @@ class FitResult:
     iterations: int | None = None
     log_likelihood: float | None = None
     converged: bool | None = None
+    #: Points of each component, by the labels that the model gives.
+    sizes: list[int] | None = None
     history: list = field(default_factory=list)
     message: str = ""
 
@@ -434,7 +436,8 @@ def fit_many(
                 if stop:
                     results[key] = FitResult(
                         key, "ok", model=st["model"], previous=st["prev"], iterations=t,
-                        log_likelihood=ll, converged=bool(conv), history=st["history"],
+                        log_likelihood=ll, converged=bool(conv), sizes=[int(round(n)) for n in s["n_hard"]],
+                        history=st["history"],
                     )
                     continue
                 try:

@@ -10,6 +10,7 @@ from __future__ import annotations
 import logging
 
 import numpy as np
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -90,17 +91,19 @@ def fit_points(points: DataFrame, k: int, seed: int = 1, id_col: str = "point_id
                start: Mixture | None = None) -> FitResult | None:
     """Fit one point set (``id_col, features``) from a hashed sample or ``start``.
 
-    Returns None when there are fewer than k points (or k < 1).
+    Returns None when there are fewer than k points (or k < 1).  The input is
+    computed once, and kept for the sample and the fit.
     """
+    if start is None and k < 1:
+        return None
     keyed = points.withColumn("_key", F.lit(0).cast("long")).withColumn("_group", F.lit(0).cast("long"))
-    if start is None:
-        if k < 1:
-            return None
-        starts, _ = sampled_starts(keyed, k, seed, id_col, tie_cols)
-        if 0 not in starts:
-            return None
-        start = starts[0]
-    return fit_many(keyed, {0: start}, settings or FitSettings())[0]
+    keyed = keyed.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        if start is None:
+            start = sampled_starts(keyed, k, seed, id_col, tie_cols)[0].get(0)
+        return fit_many(keyed, {0: start}, settings or FitSettings())[0] if start is not None else None
+    finally:
+        keyed.unpersist()
 
 
 def mixture_from_rows(rows) -> Mixture:

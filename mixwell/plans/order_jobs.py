@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,7 +11,6 @@ from mixwell.functions.vectors import LN_2PI, all_finite
 from mixwell.operators.wide_scoring import score_under
 from mixwell.plans.em import FitSettings
 from mixwell.plans.fitting import fit_frame, fit_points
-from mixwell.plans.labels import label_with
 from mixwell.plans.point_reports import entropy_of_groups
 from mixwell.sources import tables as tb
 
@@ -45,13 +43,10 @@ def order_segments(spark: SparkSession, root: str, k: int = 3, seed: int = 1, or
     res = fit_points(pts, k, seed, "id", FitSettings(order, max_iter, 0.0))
     if res is None or res.status != "ok":
         return spark.createDataFrame([], "cluster int, n_orders long, weight double, mean array<double>")
-    counts = label_with(pts, res.model).groupBy("cluster").agg(F.count(F.lit(1)).alias("n_orders"))
-    comps = spark.createDataFrame(
-        [(j, float(res.model.weights[j]), [float(v) for v in res.model.means[j]]) for j in range(res.model.k)],
-        "cluster int, weight double, mean array<double>",
-    )
-    return comps.join(counts, "cluster", "left").select(
-        "cluster", F.coalesce("n_orders", F.lit(0).cast("bigint")).alias("n_orders"), "weight", "mean"
+    m = res.model
+    return spark.createDataFrame(
+        [(j, res.sizes[j], float(m.weights[j]), [float(v) for v in m.means[j]]) for j in range(m.k)],
+        "cluster int, n_orders long, weight double, mean array<double>",
     )
 
 
@@ -146,11 +141,8 @@ def score_wide_vectors(spark: SparkSession, root: str, k: int = 10, seed: int =
     many directions of the point's cluster have any spread.  Too few points for
     ``k`` components give no rows.
     """
-    pts = embedding_points(spark, root).select("vec_id", "features").persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        res = fit_points(pts, k, seed, "vec_id", FitSettings(order, max_iter, 0.0))
-    finally:
-        pts.unpersist()
+    pts = embedding_points(spark, root).select("vec_id", "features")
+    res = fit_points(pts, k, seed, "vec_id", FitSettings(order, max_iter, 0.0))
     if res is None or res.status != "ok":
         return fit_frame(spark, res).selectExpr("0L as vec_id", "log_likelihood", "component as cluster", "0 as rank")
     ranks = F.array(*[F.lit(factor(c)["rank"]) for c in res.model.covs])
