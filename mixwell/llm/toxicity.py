@@ -9,6 +9,7 @@ differences over a text's words is calibrated to a probability.
 
 from __future__ import annotations
 
+import pickle
 import zlib
 from collections import Counter
 from collections.abc import Iterator
@@ -17,7 +18,7 @@ from dataclasses import dataclass, field
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from mixwell.llm.packs import contains
@@ -145,31 +146,48 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-self.features(column) @ self.weights))
 
 
-def _sample(labelled: DataFrame) -> tuple[list[list[str]], list[int]]:
-    """Texts to learn from, toxic ones first, and how many distinct texts each label has."""
-    order = F.xxhash64("text")
-    texts = labelled.where("text is not null")
-    counted = dict(texts.select("toxic", order.alias("h")).distinct().groupBy("toxic").count().collect())
-    rows, totals = [], [counted.get(1, 0), counted.get(0, 0)]
-    for label, n, total in ((1, SAMPLE_TOXIC, totals[0]), (0, SAMPLE_ORDINARY, totals[1])):
-        some = texts.where(F.col("toxic") == label)
-        if total > 2 * n:
-            # Hashes are spread evenly, so this range holds about twice what is wanted.
-            some = some.where(order < -(1 << 63) + (2 * n << 64) // total)
-        rows.append([r.text for r in some.select("text").distinct().orderBy(order).limit(n).collect()])
-    return rows, totals
+def _sample(docs: DataFrame, labels: DataFrame) -> tuple[DataFrame, list[int]]:
+    """Texts to learn from (``text``, ``toxic``, ``h``), and how many distinct ones are toxic and ordinary.
+
+    The choice needs only the texts' hashes.  The texts themselves are then read
+    with a broadcast of the chosen hashes, whose number is bounded.
+    """
+    hashed = docs.where("text is not null").select("doc_id", F.xxhash64("text").alias("h"))
+    known = hashed.join(labels.select("doc_id", "toxic"), "doc_id").select("toxic", "h").distinct()
+    counted = dict(known.groupBy("toxic").count().collect())
+    most = F.when(F.col("toxic") == 1, SAMPLE_TOXIC).otherwise(SAMPLE_ORDINARY)
+    at = F.row_number().over(Window.partitionBy("toxic").orderBy("h"))
+    chosen = known.where("toxic in (0, 1)").withColumn("at", at).where(F.col("at") <= max(SAMPLE_TOXIC, SAMPLE_ORDINARY))
+    chosen = chosen.where(F.col("at") <= most).drop("at")
+    texts = docs.select("text").where("text is not null").withColumn("h", F.xxhash64("text"))
+    return texts.join(F.broadcast(chosen), "h").dropDuplicates(["h", "toxic"]), [counted.get(1, 0), counted.get(0, 0)]
 
 
-def fit_toxicity(labelled: DataFrame) -> ToxicityModel:
-    """Fit on ``text`` and ``toxic`` (0 or 1) of a bounded sample of labelled rows.
+def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
+    """Fit on the texts of ``docs`` whose ``doc_id`` has a ``toxic`` of 0 or 1 in ``labels``.
 
-    The sample is the distinct texts with the smallest hashes, up to
+    A bounded sample is used: the distinct texts with the smallest hashes, up to
     ``SAMPLE_TOXIC`` toxic and ``SAMPLE_ORDINARY`` ordinary ones.  Dictionaries
     come from two thirds of it, the calibration from the rest.  Probabilities are
     those among all distinct labelled texts, whatever the sample's shares.  Rows
     with a null label or text don't count.  Without toxic rows every score is near 0.
+
+    One task fits the model; only the model comes back.
     """
-    rows, totals = _sample(labelled)
+    ship_package(docs.sparkSession)
+    sample, totals = _sample(docs, labels)
+
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = sorted((r["h"], r["toxic"], r["text"]) for batch in batches for r in batch.to_pylist())
+        model = _fit([[text for _, toxic, text in rows if toxic == label] for label in (1, 0)], totals)
+        yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(model)])], names=["model"])
+
+    fitted = sample.repartition(1).mapInArrow(fit, "model binary").first()
+    return pickle.loads(fitted.model) if fitted else _fit([[], []], totals)
+
+
+def _fit(rows: list[list[str]], totals: list[int]) -> ToxicityModel:
+    """The model for toxic and ordinary texts, drawn from ``totals`` of them."""
     toxic, ordinary = ([set(_words(t)) for k, t in enumerate(texts) if k % 3] for texts in rows)
     typical = _typical(toxic, ordinary)
     texts = [b" ".join(_words(t))[:4000] for k, t in enumerate(rows[1]) if k % 3]
@@ -232,10 +250,9 @@ def score_toxicity(spark: SparkSession, docs: DataFrame, model: ToxicityModel) -
     return docs.mapInArrow(rows, schema)
 
 
-def labelled_rows(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Texts with their labels, without the quarter that is held out for tests."""
-    known = labels.where(~held_out("doc_id")).select("doc_id", "toxic").distinct()
-    return docs.select("doc_id", "text").join(known, "doc_id")
+def training_labels(labels: DataFrame) -> DataFrame:
+    """Labels without those of the quarter of documents that is held out for tests."""
+    return labels.where(~held_out("doc_id")).select("doc_id", "toxic").distinct()
 
 
 def held_out(doc_id: str) -> Column:
@@ -246,7 +263,7 @@ def held_out(doc_id: str) -> Column:
 def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
     """Toxicity of every row of ``documents``, learned from three quarters of ``labels``."""
     docs = table(spark, root, "documents").select("doc_id", "text")
-    model = fit_toxicity(labelled_rows(docs, table(spark, root, "labels")))
+    model = fit_toxicity(docs, training_labels(table(spark, root, "labels")))
     scored = score_toxicity(spark, docs, model)
     return scored.select(
         "doc_id",

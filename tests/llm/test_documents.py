@@ -150,7 +150,7 @@ def test_toxicity_learns_words(spark):
             text[draw.integers(60)] = str(draw.choice(["vrokzilg", "quozzpet"]))
         rows.append((k, " ".join(text), int(k % 4 == 0)))
     df = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
-    model = fit_toxicity(df.where("doc_id < 400"))
+    model = fit_toxicity(df, df.where("doc_id < 400"))
     test = df.where("doc_id >= 400").union(spark.createDataFrame([(900, None, 0), (901, "", 0)], df.schema))
     scored = score_toxicity(spark, test, model).collect()
     assert len(scored) == 202 and np.mean([(r.toxicity >= 0.3) == r.toxic for r in scored]) > 0.9
@@ -189,7 +189,7 @@ def test_toxicity_keeps_the_share_of_toxic_texts(spark, monkeypatch):
     df = spark.createDataFrame(rows + copies, "text string, toxic int")
     sample, totals = toxicity._sample(df)
     assert [len(set(texts)) for texts in sample] == [200, 400] and totals == [300, 2700]
-    scores = score_toxicity(spark, df.limit(3000), fit_toxicity(df)).agg({"toxicity": "avg"}).first()[0]
+    scores = score_toxicity(spark, df.limit(3000), fit_toxicity(df, df)).agg({"toxicity": "avg"}).first()[0]
     assert 0.07 < scores < 0.14
 
 
