@@ -16,7 +16,7 @@ from mixwell.llm.near_duplicates import near_duplicates
 from mixwell.llm.packing import pack_documents
 from mixwell.llm.secrets import fit_secrets, redact_secrets
 from mixwell.llm.tokens import tokenizer_file
-from mixwell.llm.toxicity import fit_toxicity, labelled_rows, score_toxicity
+from mixwell.llm.toxicity import fit_toxicity, score_toxicity, training_labels
 from mixwell.session import fresh_folder
 from mixwell.sources.tables import table
 
@@ -26,7 +26,7 @@ TOXIC = 0.3
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that don't look toxic."""
-    model = fit_toxicity(labelled_rows(docs, table(spark, sf_dir, "labels")))
+    model = fit_toxicity(docs, training_labels(table(spark, sf_dir, "labels")))
     return score_toxicity(spark, docs, model).where(F.col("toxicity") < TOXIC).select(docs.columns)
 
 
