@@ -186,10 +186,12 @@ def test_toxicity_keeps_the_share_of_toxic_texts(spark, monkeypatch):
     copies = [(min((t for t, toxic in rows if not toxic), key=len), 0)] * 1500
     monkeypatch.setattr(toxicity, "SAMPLE_TOXIC", 200)
     monkeypatch.setattr(toxicity, "SAMPLE_ORDINARY", 400)
-    df = spark.createDataFrame(rows + copies, "text string, toxic int")
-    sample, totals = toxicity._sample(df)
-    assert [len(set(texts)) for texts in sample] == [200, 400] and totals == [300, 2700]
-    scores = score_toxicity(spark, df.limit(3000), fit_toxicity(df, df)).agg({"toxicity": "avg"}).first()[0]
+    rows = [(k, *row) for k, row in enumerate(rows + copies)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    sample, totals = toxicity._sample(df, df)
+    texts = [{r.text for r in sample.where(f"toxic = {label}").collect()} for label in (1, 0)]
+    assert [len(t) for t in texts] == [200, 400] and sample.count() == 600 and totals == [300, 2700]
+    scores = score_toxicity(spark, df.where("doc_id < 3000"), fit_toxicity(df, df)).agg({"toxicity": "avg"}).first()[0]
     assert 0.07 < scores < 0.14
 
 
