@@ -25,7 +25,7 @@ from mixwell.session import fresh_folder, ship_package
 from mixwell.sources.tables import table
 
 #: Bytes of text in a chunk; a longer text is a chunk by itself.
-CHUNK_BYTES = 12 << 20
+CHUNK_BYTES = 20 << 20
 #: Chunks that a task may number, and bits for the phrases of a chunk.
 CHUNKS_PER_TASK, CODE_BITS = 1 << 12, 30
 #: Rows of counts that a task hands on at a time.
