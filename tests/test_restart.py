@@ -2,7 +2,9 @@
 
 import os
 import tempfile
+from datetime import date, datetime
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from mixwell.functions.ordering import number_rows
@@ -112,20 +114,26 @@ def test_line_breaks_end_no_number(spark):
     assert [r[0] for r in texts.select(F.col("t").rlike(NUMBER_PATTERN)).collect()] == [True, False, False, False]
 
 
-def test_daily_models_of_changed_days_are_replaced(spark, data_dir, tmp_path):
+def test_daily_models_of_changed_days_are_replaced(spark, tmp_path):
     """Days are returned once each, also after rows of an early day arrive later."""
-    source = f"{data_dir}/sf0.001"
-    points = spark.read.parquet(f"{source}/points.parquet").where("dataset_id = 101")
-    first = points.agg(F.min("arrived_at")).first()[0]
-    some = points.where(F.col("arrived_at") < F.lit(first) + F.expr("interval 20 days"))
-    datasets = spark.read.parquet(f"{source}/vector_datasets.parquet")
-    for folder, rows in (("before", some), ("after", some.union(some.limit(3).withColumn("point_id", -F.col("point_id") - 1)))):
-        rows.write.parquet(str(tmp_path / folder / "points.parquet"))
-        datasets.write.parquet(str(tmp_path / folder / "vector_datasets.parquet"))
-    state = str(tmp_path / "state")
-    before = fit_jobs.daily_warm_refit(spark, str(tmp_path / "before"), state_path=state).collect()
-    after = fit_jobs.daily_warm_refit(spark, str(tmp_path / "after"), state_path=state).collect()
-    assert len(before) == len({(r["arrival_date"], r["component"]) for r in before}) > 0
-    assert len(after) == len({(r["arrival_date"], r["component"]) for r in after}) > 0
-    fresh = fit_jobs.daily_warm_refit(spark, str(tmp_path / "after"), state_path=str(tmp_path / "fresh")).collect()
-    assert sorted(map(tuple, after)) == sorted(map(tuple, fresh))
+    draw = np.random.default_rng(1)
+    rows = [
+        (i, 1, "a", (9 * (i % 2) + draw.normal(size=2)).tolist(), datetime(2026, 1, 5 + i // 60, 12), datetime(2026, 1, 5 + i // 60, 13))
+        for i in range(180)
+    ]
+    late = [(900 + i, 1, "a", [float(i), 1.0], rows[70][4], rows[70][5]) for i in range(3)]
+    schema = "point_id long, dataset_id long, segment string, features array<double>, observed_at timestamp_ntz, arrived_at timestamp_ntz"
+    for folder, points in (("before", rows), ("after", rows + late)):
+        spark.createDataFrame(points, schema).write.parquet(str(tmp_path / folder / "points.parquet"))
+        spark.createDataFrame([(1, 2)], "dataset_id long, dim int").write.parquet(str(tmp_path / folder / "vector_datasets.parquet"))
+
+    def refit(folder, state):
+        table = fit_jobs.daily_warm_refit(spark, str(tmp_path / folder), 1, 2, state_path=str(tmp_path / state))
+        return sorted(map(tuple, table.collect()))
+
+    before, after = refit("before", "state"), refit("after", "state")
+    days = [(date(2026, 1, day), component) for day in (5, 6, 7) for component in (0, 1)]
+    assert [r[:2] for r in before] == [r[:2] for r in after] == days
+    assert before[:2] == after[:2] and before[2] != after[2]
+    for a, b in zip(after, refit("after", "fresh"), strict=True):
+        assert np.allclose(a[3], b[3]) and np.allclose(a[4], b[4]) and a[5] == b[5]
