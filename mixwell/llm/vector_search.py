@@ -4,14 +4,13 @@ Vectors are integers.  In a block of vectors, every dimension's values are
 sorted into posting segments of equal quantised value.  A query walks through
 the segments of all dimensions by falling impact (its own value times that of
 the segment), so that the largest contributions are summed first.  It stops
-once no vector outside a short list can still reach the best scores, and
-scores that list exactly.
+once the bounds prove that few vectors can still reach the best scores, or once
+more summing would take longer than scoring those that can.  All of these are
+then scored exactly, so nothing is lost wherever it stops.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -21,52 +20,73 @@ from mixwell.session import ship_package
 from mixwell.sources.tables import table
 
 #: Vectors in an indexed block, and queries that meet it at a time.
-BLOCK_VECTORS, BLOCK_QUERIES = 16_384, 1024
-#: Posting segments of a dimension, and stretches of impact between two checks.
-SEGMENTS, CHECKS = 16, 12
+BLOCK_VECTORS, BLOCK_QUERIES = 8192, 8192
+#: Posting segments of a dimension.
+SEGMENTS = 16
+#: Stretches of impact between two checks, and how many of them cost as much as
+#: scoring the whole block: a posting takes about ten times as long to add as to score.
+CHECKS, WORTHWHILE = 40, 4
 
 
 class ImpactIndex:
     """Posting segments of a block of integer vectors."""
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray):
-        self.ids, self.vectors = ids, vectors
-        self.segments: list[np.ndarray] = []
-        dims, high, low = [], [], []
-        for d in range(vectors.shape[1]):
-            order = np.argsort(vectors[:, d], kind="stable")
-            for part in np.array_split(order, min(SEGMENTS, len(order))):
-                self.segments.append(part)
-                dims.append(d)
-                low.append(vectors[part[0], d])
-                high.append(vectors[part[-1], d])
-        self.dims, self.high, self.low = np.array(dims), np.array(high), np.array(low)
-
-    def search(self, query: np.ndarray, own: int, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """Ids and scores of the ``k`` best vectors other than ``own``."""
+        n, d = vectors.shape
+        self.ids, self.vectors = ids, vectors.astype(np.float64)
+        self.largest = float(np.abs(self.vectors).max(initial=0.0))
+        self.whole = vectors
+        order = np.argsort(vectors, axis=0, kind="stable")
+        self.rows = order.T.ravel()
+        self.values = np.take_along_axis(self.vectors, order, axis=0).T.ravel()
+        cuts = np.linspace(0, n, min(SEGMENTS, n) + 1).astype(np.int64)
+        self.dims = np.repeat(np.arange(d), len(cuts) - 1)
+        self.starts = (np.arange(d)[:, None] * n + cuts[:-1]).ravel()
+        self.ends = (np.arange(d)[:, None] * n + cuts[1:]).ravel()
+        self.low, self.high = self.values[self.starts], self.values[self.ends - 1]
+
+    def possible(self, query: np.ndarray, other: np.ndarray, k: int) -> np.ndarray:
+        """The vectors that can be among the ``k`` best, by the segments of highest impact."""
+        n = len(self.ids)
         weight = query[self.dims]
         impact = np.maximum(weight * self.high, weight * self.low)
         order = np.argsort(-impact, kind="stable")
-        total = np.zeros(len(self.ids), dtype=np.int64)
-        missing = np.full(len(self.ids), len(query), dtype=np.int64)
-        other = self.ids != own
-        chosen = np.flatnonzero(other)
-        for part in np.array_split(order, CHECKS):
-            for s in part.tolist():
-                at = self.segments[s]
-                total[at] += weight[s] * self.vectors[at, self.dims[s]]
-                missing[at] -= 1
+        stretches = [part for part in np.array_split(order, CHECKS) if len(part)]
+        total, missing = np.zeros(n), np.full(n, len(query))
+        left = np.flatnonzero(other)
+        for part in stretches[:WORTHWHILE]:
+            rows = np.concatenate([self.rows[self.starts[s] : self.ends[s]] for s in part])
+            values = np.concatenate([weight[s] * self.values[self.starts[s] : self.ends[s]] for s in part])
+            total += np.bincount(rows, values, n)
+            missing -= np.bincount(rows, minlength=n)
             # Nothing that is still missing has more impact than the last segment.
             bound = total + missing * impact[part[-1]]
-            best = np.argpartition(-total, min(4 * k, len(total) - 1))[: 4 * k]
-            exact = np.sort((self.vectors[best] @ query)[other[best]])[::-1]
-            if len(exact) >= k:
-                chosen = np.flatnonzero((bound >= exact[k - 1]) & other)
-                if len(chosen) <= len(total) // 64 + 4 * k:
-                    break
-        scores = self.vectors[chosen] @ query
-        top = np.lexsort((self.ids[chosen], -scores))[:k]
-        return self.ids[chosen][top], scores[top]
+            best = left[np.argsort(-total[left])[: 4 * k]] if len(left) <= 4 * k else left[np.argpartition(-total[left], 4 * k)[: 4 * k]]
+            if len(best) >= k:
+                floor = np.sort(self.vectors[best] @ query)[-k]
+                left = left[bound[left] >= floor]
+            if len(left) <= n // 64 + 4 * k:
+                break
+        return left
+
+    def search(self, query: np.ndarray, own: int, k: int) -> tuple[np.ndarray, np.ndarray]:
+        """Ids and scores of the ``k`` best vectors other than ``own``."""
+        other = self.ids != own
+        # Doubles hold these sums exactly below 2**53; larger ones take Python's integers.
+        if self.largest * float(np.abs(query.astype(np.float64)).max(initial=0.0)) * len(query) < 2**53:
+            numbers = query.astype(np.float64)
+            left = self.possible(numbers, other, k)
+            vectors = self.vectors if 2 * len(left) > len(other) else self.vectors[left]
+            scores = vectors @ numbers
+            scores = (scores[left] if len(scores) > len(left) else scores).astype(np.int64)
+        else:
+            left = np.flatnonzero(other)
+            scores = (self.whole[left].astype(object) @ query.astype(object)).astype(np.int64)
+        if len(scores) > k:
+            near = np.flatnonzero(scores >= np.partition(scores, -k)[-k])
+            left, scores = left[near], scores[near]
+        top = np.lexsort((self.ids[left], -scores))[:k]
+        return self.ids[left][top], scores[top]
 
 
 def nearest_vectors(spark: SparkSession, vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
@@ -115,6 +135,8 @@ def nearest_vectors(spark: SparkSession, vectors: DataFrame, queries: DataFrame,
         return pa.table({"query_id": pa.array(a, pa.int64()), "vec_id": pa.array(b, pa.int64()), "score": pa.array(c, pa.int64())})
 
     met = meet(indexed, query_parts, False).union(meet(asked, index_parts, True))
+    # A fixed number of partitions: the rows are few bytes but much work, so they must not be put together.
+    met = met.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "dim", "i", "j")
     found = met.groupBy("dim", "i", "j").applyInArrow(search, "query_id long, vec_id long, score long")
     # A query has k rows from each block; aggregates keep the best of them.
     best = F.expr(f"slice(array_sort(collect_list(struct(-score as s, vec_id))), 1, {int(k)})")

@@ -7,7 +7,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from mixwell.llm import toxicity
+from mixwell.llm import toxicity, vector_search
 from mixwell.llm.decontamination import find_leaks
 from mixwell.llm.packing import best_fit, pack_documents
 from mixwell.llm.preferences import format_preferences
@@ -195,21 +195,53 @@ def test_toxicity_keeps_the_share_of_toxic_texts(spark, monkeypatch):
     assert 0.07 < scores < 0.14
 
 
-def test_nearest_vectors_match_brute_force(spark):
+@pytest.mark.parametrize(("block", "size"), [(8192, 50), (64, 50), (64, 2**29)])
+def test_nearest_vectors_match_brute_force(spark, monkeypatch, block, size):
+    monkeypatch.setattr(vector_search, "BLOCK_VECTORS", block)
+    monkeypatch.setattr(vector_search, "BLOCK_QUERIES", block // 16)
     draw = np.random.default_rng(2)
-    m = draw.integers(-50, 50, (300, 8))
+    m = draw.integers(-size, size, (300, 8))
     m[40:60] = m[3]
-    rows = [(i, v.tolist()) for i, v in enumerate(m)] + [(999, None), (998, [None] * 8), (5, m[5].tolist())]
+    # Groups of few vectors of other lengths, nulls and a repeated row.
+    short = {1000: [1, 2, 3], 1050: [4, 5, 6, 7], 1051: [1, 1, 1, 1]}
+    rows = [(i, v.tolist()) for i, v in enumerate(m)] + [(999, None), (998, [None] * 8), (5, m[5].tolist()), *short.items()]
     df = spark.createDataFrame(rows, "vec_id long, vector array<long>")
     got = {}
-    for r in nearest_vectors(spark, df, df.where("vec_id % 50 = 0 or vec_id > 900")).collect():
+    for r in nearest_vectors(spark, df, df.where("vec_id % 50 = 0 or vec_id in (998, 999)")).collect():
         got.setdefault(r.query_id, {})[r["rank"]] = (r.vec_id, r.score)
+    assert got.pop(1050) == {1: (1051, 22)}
     for q in range(0, 300, 50):
         order = sorted((-int(m[i] @ m[q]), i) for i in range(300) if i != q)[:5]
         assert got.pop(q) == {k + 1: (i, -s) for k, (s, i) in enumerate(order)}
     assert not got
 
 
+def test_strong_postings_rule_out_most_vectors():
+    draw = np.random.default_rng(3)
+    vectors = draw.integers(-2, 3, (4000, 32))
+    vectors[np.arange(4000), draw.integers(0, 32, 4000)] = 1000
+    index = vector_search.ImpactIndex(np.arange(4000), vectors)
+    query = vectors[7].astype(float)
+    left = index.possible(query, np.arange(4000) != 7, 5)
+    assert len(left) < 400
+    order = np.lexsort((np.arange(4000), -(vectors @ vectors[7])))
+    ids, _ = index.search(vectors[7], 7, 5)
+    assert ids.tolist() == [i for i in order.tolist() if i != 7][:5]
+
+
+def test_embedding_neighbours_equal_a_full_sort(spark, data_dir):
+    root = f"{data_dir}/sf0.01"
+    rows = spark.read.parquet(f"{root}/embeddings.parquet").where("embedding is not null").select("vec_id", "embedding").collect()
+    ids = np.array([r.vec_id for r in rows])
+    m = np.floor(256 * np.array([r.embedding for r in rows], dtype=float)).astype(np.int64)
+    want = set()
+    for q in np.flatnonzero(ids % 50 == 0):
+        scores = m @ m[q]
+        order = [i for i in np.lexsort((ids, -scores)) if i != q][:5]
+        want |= {(int(ids[q]), k + 1, int(ids[i]), int(scores[i])) for k, i in enumerate(order)}
+    assert {tuple(r) for r in vector_search.embedding_neighbours(spark, root).collect()} == want
+
+
 def test_preferences_share_a_prompt(spark):
     # Invented chat turns.
     schema = "conv_id long, turn int, role string, text string"
