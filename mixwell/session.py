@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def state_root(spark: SparkSession) -> str:
@@ -44,6 +44,30 @@ def fresh_folder(spark: SparkSession, name: str) -> str:
     return f"{job_folder(spark, name)}/run-{uuid.uuid4().hex[:12]}"
 
 
+class Scratch:
+    """Intermediate tables of one run, in a new folder of the state root.
+
+    They outlive lost executors, and each can be dropped once nothing reads it any more.
+    """
+
+    def __init__(self, spark: SparkSession, job: str):
+        self.spark, self._folder, self._stored = spark, fresh_folder(spark, job), set()
+
+    def store(self, df: DataFrame, name: str) -> DataFrame:
+        """Write a table and read it back."""
+        df.write.option("compression", "zstd").parquet(f"{self._folder}/{name}")
+        self._stored.add(name)
+        return self.spark.read.schema(df.schema).parquet(f"{self._folder}/{name}")
+
+    def drop(self, *names: str) -> None:
+        """Delete tables that this run stored."""
+        jvm, conf = self.spark.sparkContext._jvm, self.spark.sparkContext._jsc.hadoopConfiguration()
+        for name in self._stored & set(names):
+            path = jvm.org.apache.hadoop.fs.Path(f"{self._folder}/{name}")
+            path.getFileSystem(conf).delete(path, True)
+            self._stored.remove(name)
+
+
 def list_dirs(spark: SparkSession, path: str) -> list[str]:
     """Names of the sub-folders of ``path`` (empty when it is missing)."""
     jvm = spark.sparkContext._jvm
