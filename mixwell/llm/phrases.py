@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from mixwell.llm.words import LOWER, slices, text_bytes
-from mixwell.session import fresh_folder, ship_package
+from mixwell.session import Scratch, ship_package
 from mixwell.sources.tables import table
 
 #: Bytes of text in a chunk; a longer text is a chunk by itself.
@@ -198,11 +198,8 @@ def frequent_phrases(spark: SparkSession, docs: DataFrame, support: int = 30, lo
     and ``lang``, ``n``, the number of all its words.  See :func:`collocations`.
     """
     ship_package(spark)
-    folder = fresh_folder(spark, "phrases")
-
-    def stored(df: DataFrame, name: str) -> DataFrame:
-        df.write.option("compression", "zstd").parquet(f"{folder}/{name}")
-        return spark.read.schema(df.schema).parquet(f"{folder}/{name}")
+    scratch = Scratch(spark, "phrases")
+    stored = scratch.store
 
     def frequent(counts: DataFrame, keys: list[str], name: str) -> DataFrame:
         """Which phrases of which chunk are frequent.
@@ -228,11 +225,14 @@ def frequent_phrases(spark: SparkSession, docs: DataFrame, support: int = 30, lo
     relation = stored(texts.mapInArrow(_chunks, schema), "words")
     words = relation.select("chunk", F.posexplode("groups").alias("code", "g"))
     counts = words.select((F.shiftleft("chunk", CODE_BITS) + F.col("code")).alias("here"), "g.*")
-    totals = counts.groupBy("lang").agg(F.sum("n").alias("n"))
+    totals = stored(counts.groupBy("lang").agg(F.sum("n").alias("n")), "totals")
     kept = frequent(counts, ["lang", "word"], "frequent1")
-    found = [kept.where("here = group").select("group", "lang", F.col("word").alias("phrase"), F.col("word").alias("last"), "a")]
+    single = kept.where("here = group").select("group", "lang", F.col("word").alias("phrase"), F.col("word").alias("last"), "a")
+    found = [stored(single, "phrases1")]
     for size in range(2, longest + 1):
         relation = semi_join(relation, kept, f"relation{size - 1}")
+        # The next relation is stored; what it was made from is not read again.
+        scratch.drop("words", f"relation{size - 2}", f"frequent{size - 1}")
         counts = relation.mapInArrow(_count, "here long, left long, right long, n long")
         kept = frequent(counts, ["left", "right"], f"frequent{size}")
         left = found[-1].select(F.col("group").alias("left"), "lang", "phrase")
