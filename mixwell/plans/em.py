@@ -16,6 +16,7 @@ iterations costs T + 1 passes.
 
 from __future__ import annotations
 
+import itertools
 import math
 from dataclasses import dataclass, field
 
@@ -26,6 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from mixwell.functions import linalg
+from mixwell.operators.imputation import given_observed, same_gaps
 from mixwell.session import ship_package
 
 LN_2PI = math.log(2.0 * math.pi)
@@ -107,6 +109,7 @@ def factor_mixture(m: Mixture) -> dict:
         "offset": np.concatenate(offsets),
         "owner": np.repeat(np.eye(m.k), ranks, axis=0),
         "const": np.array(const),
+        "mixture": (m.weights, m.means, m.covs),
     }
 
 
@@ -125,6 +128,17 @@ def mixture_scores(x: np.ndarray, fac: dict):
     return ll, r, lt
 
 
+def incomplete_scores(x: np.ndarray, missing: np.ndarray, fac: dict):
+    """As ``mixture_scores``, from the observed elements alone.
+
+    Also returns the expected ``missing`` elements and their covariance under each component.
+    """
+    lt, fills, spread = given_observed(x, missing, *fac["mixture"])
+    mx = lt.max(axis=1)
+    ll = mx + np.log(np.exp(lt - mx[:, None]).sum(axis=1))
+    return ll, np.exp(lt - ll[:, None]), lt, fills, spread
+
+
 PARTIAL_SCHEMA = T.StructType(
     [
         T.StructField("_key", T.LongType()),
@@ -226,6 +240,9 @@ def _make_pass_fn(by_group: dict, hard: bool = False):
     batch instead of copying rows.  Vectors are read straight from the
     Arrow buffers.  With ``hard`` the moments use one-hot weights of the
     most likely component instead of responsibilities.
+
+    NaN marks a missing element.  It counts with its expected value given the
+    observed ones, and its remaining variance is added to the second moments.
     """
     import pyarrow as pa
 
@@ -238,9 +255,14 @@ def _make_pass_fn(by_group: dict, hard: bool = False):
                 fits = by_group.get(grp)
                 if not fits or x.shape[1] != fits[0][1]["d"] or x.shape[0] == 0:
                     continue
-                for key, fac in fits:
+                pieces = [(x[rows], gaps) for rows, gaps in same_gaps(x)] if np.isnan(x).any() else [(x, None)]
+                for (x, gaps), (key, fac) in itertools.product(pieces, fits):
                     k, d = fac["k"], fac["d"]
-                    ll, r, lt = mixture_scores(x, fac)
+                    if gaps is None or not gaps.any():
+                        gaps = None
+                        ll, r, lt = mixture_scores(x, fac)
+                    else:
+                        ll, r, lt, fills, spread = incomplete_scores(x, gaps, fac)
                     label = np.argmax(lt, axis=1)
                     if hard:
                         r = np.zeros_like(r)
@@ -254,6 +276,9 @@ def _make_pass_fn(by_group: dict, hard: bool = False):
                     for j, c in enumerate(fac["comps"]):
                         y = x - c["mean"]
                         rj = r[:, j]
+                        if gaps is not None:
+                            y[:, gaps] = fills[j] - c["mean"][gaps]
+                            a[4][j][np.ix_(gaps, gaps)] += rj.sum() * spread[j]
                         a[2][j] += rj.sum()
                         a[3][j] += rj @ y
                         a[4][j] += (y * rj[:, None]).T @ y

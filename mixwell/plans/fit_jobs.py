@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from mixwell.functions.vectors import is_finite
 from mixwell.operators import models as M
 from mixwell.operators import points as P
 from mixwell.operators import sampling as SM
@@ -60,6 +61,21 @@ def fit_mixture(spark: SparkSession, root: str, dataset_id: int = 101, k: int =
     return fit_frame(spark, run_fit(spark, root, dataset_id, k, order, seed, max_iter, reg_covar))
 
 
+def fit_incomplete(points: DataFrame, datasets: DataFrame, dataset_id: int = 101, k: int = 3, order: int = 6,
+                   seed: int = 1, max_iter: int = 1000) -> DataFrame:
+    """Mixture of a point set many of whose points lack some elements.
+
+    Null, NaN and infinite elements are missing.  Every observed element counts,
+    and the likelihood is that of the observed elements.  The start is sampled from
+    complete points; points with nothing observed are left out.
+    """
+    latest = P.latest_rows(points, ["point_id", "dataset_id", "features"]).where(F.col("dataset_id") == dataset_id)
+    sized = latest.join(tb.dims(datasets), "dataset_id").where(F.size("features") == F.col("dim"))
+    known = F.transform("features", lambda x: F.when(is_finite(x), x).otherwise(float("nan")))
+    seen = sized.select("point_id", known.alias("features")).where(F.exists("features", lambda x: ~F.isnan(x)))
+    return fit_frame(points.sparkSession, fit_points(seen, k, seed, "point_id", FitSettings(order, max_iter)))
+
+
 def fit_history(spark: SparkSession, root: str, dataset_id: int = 101, k: int = 3, order: int = 6,
                 seed: int = 1, max_iter: int = 1000) -> DataFrame:
     """Log-likelihood and gain after every EM iteration of the fit."""

@@ -92,7 +92,8 @@ def fit_points(points: DataFrame, k: int, seed: int = 1, id_col: str = "point_id
     """Fit one point set (``id_col, features``) from a hashed sample or ``start``.
 
     Returns None when there are fewer than k points (or k < 1).  The input is
-    computed once, and kept for the sample and the fit.
+    computed once, and kept for the sample and the fit.  Missing elements are
+    NaN; the sample takes complete points only.
     """
     if start is None and k < 1:
         return None
@@ -100,7 +101,8 @@ def fit_points(points: DataFrame, k: int, seed: int = 1, id_col: str = "point_id
     keyed = keyed.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         if start is None:
-            start = sampled_starts(keyed, k, seed, id_col, tie_cols)[0].get(0)
+            complete = keyed.where(~F.exists("features", F.isnan))
+            start = sampled_starts(complete, k, seed, id_col, tie_cols)[0].get(0)
         return fit_many(keyed, {0: start}, settings or FitSettings())[0] if start is not None else None
     finally:
         keyed.unpersist()

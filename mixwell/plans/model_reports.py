@@ -14,8 +14,10 @@ from pyspark.sql import functions as F
 
 from mixwell.operators import models as M
 from mixwell.operators import points as P
+from mixwell.operators import readings as R
 from mixwell.operators import scoring as S
 from mixwell.operators.imputation import impute_missing
+from mixwell.operators.runs import state_runs
 from mixwell.sources import tables as tb
 
 
@@ -305,3 +307,14 @@ def weekly_likelihood_drift(spark: SparkSession, root: str, model_id: int = 7001
 def impute_missing_features(spark: SparkSession, root: str) -> DataFrame:
     """Points with missing elements, filled in under every valid model of their point set."""
     return impute_missing(tb.points(spark, root), tb.models(spark, root), tb.datasets(spark, root))
+
+
+def implausible_readings(spark: SparkSession, root: str) -> DataFrame:
+    """Single readings that the other readings of their point contradict, under every valid model."""
+    return R.implausible_readings(*_inputs(spark, root))
+
+
+def site_state_timeline(spark: SparkSession, root: str) -> DataFrame:
+    """When each site changed from one cluster to another, and how long it stayed, under every valid model."""
+    scored = S.score_and_label(*_inputs(spark, root, ["segment", "observed_at"]))
+    return state_runs(scored.withColumn("segment", normalised_segment()), ["model_id", "segment"], "cluster", "observed_at", "point_id")
