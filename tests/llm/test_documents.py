@@ -11,7 +11,7 @@ from mixwell.llm import toxicity, vector_search
 from mixwell.llm.decontamination import find_leaks
 from mixwell.llm.packing import best_fit, pack_documents
 from mixwell.llm.preferences import format_preferences
-from mixwell.llm.secrets import fit_secrets, redact_secrets, rule_spans, scan_secrets
+from mixwell.llm.secrets import document_secrets, fit_secrets, redact_secrets, rule_spans, scan_secrets
 from mixwell.llm.token_store import WaveletMatrix, read_documents, write_tokens
 from mixwell.llm.tokens import tokenizer_file
 from mixwell.llm.toxicity import fit_toxicity, score_toxicity
@@ -102,6 +102,13 @@ def test_secrets(spark, docs):
     assert rule_spans("secret: token = abcdef") == []
 
 
+def test_secrets_of_every_document(spark, data_dir):
+    root = f"{data_dir}/sf0.001"
+    found = document_secrets(spark, root)
+    assert found.columns == ["doc_id", "n_assign", "n_access", "n_hex", "base_sha256", "spans", "n_model"]
+    assert found.count() == spark.read.parquet(f"{root}/documents.parquet").count()
+
+
 def test_network_finds_keys_that_no_rule_knows(spark):
     # All keys are invented for the test.
     draw = np.random.default_rng(4)
