@@ -53,6 +53,11 @@ class VersionedTable:
         n, t = vs[-1]
         return self.spark.read.parquet(self._dir(n, t))
 
+    def read_all(self) -> DataFrame | None:
+        """The rows of all versions together, for tables whose versions hold only what is new."""
+        paths = [self._dir(n, t) for n, t in self.versions()]
+        return self.spark.read.parquet(*paths) if paths else None
+
     def write(self, df: DataFrame, tag: str) -> None:
         """Commit ``df`` as the next version, tagged ``tag``."""
         last = self.latest()

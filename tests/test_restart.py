@@ -137,3 +137,16 @@ def test_daily_models_of_changed_days_are_replaced(spark, tmp_path):
     assert before[:2] == after[:2] and before[2] != after[2]
     for a, b in zip(after, refit("after", "fresh"), strict=True):
         assert np.allclose(a[3], b[3]) and np.allclose(a[4], b[4]) and a[5] == b[5]
+
+
+def test_merging_a_day_writes_no_more_than_the_day(spark, tmp_path):
+    """The target isn't written again for every day; the latest arrival of a point stays."""
+    days = [datetime(2026, 1, 5 + k, 12) for k in range(6)]
+    rows = [(10 * k + i, 1, "a", [float(k)], day, day) for k, day in enumerate(days) for i in range(10)]
+    rows += [(3, 1, "a", None, days[0], days[4])]
+    schema = "point_id long, dataset_id long, segment string, features array<double>, observed_at timestamp_ntz, arrived_at timestamp_ntz"
+    spark.createDataFrame(rows, schema).write.parquet(str(tmp_path / "points.parquet"))
+    merged = point_reports.merge_point_batches(spark, str(tmp_path), str(tmp_path / "target")).collect()
+    assert len(merged) == 60 and [r.features for r in merged if r.point_id == 3] == [None]
+    written = spark.read.option("recursiveFileLookup", True).parquet(str(tmp_path / "target")).count()
+    assert written == len(rows) + len(merged)
