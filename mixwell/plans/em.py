@@ -21,7 +21,7 @@ import math
 from dataclasses import dataclass, field
 
 import numpy as np
-from pyspark import StorageLevel
+from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -169,6 +169,8 @@ def gather_rows(offsets, values, rows: np.ndarray, d: int) -> np.ndarray:
 
 # Points per packed block in the cached EM input.
 BLOCK_ROWS = 4096
+# Numbers of points in a task, at least, where a pass needs fewer tasks than there are cores.
+TASK_VALUES = 1 << 18
 
 BLOCK_SCHEMA = T.StructType(
     [
@@ -214,15 +216,14 @@ def _pack_blocks(batches):
             )
 
 
+def block_matrices(rows):
+    """(group, points matrix) of packed rows."""
+    for group, n, d, block in rows:
+        yield int(group), np.frombuffer(block, dtype=np.float64).reshape(n, d)
+
+
 def group_matrices(batch):
-    """(group, points matrix) pieces of a batch, packed or one row per point."""
-    if "_block" in batch.schema.names:
-        groups = batch.column("_group").to_pylist()
-        ns = batch.column("_n").to_pylist()
-        ds = batch.column("_d").to_pylist()
-        for g, n, d, b in zip(groups, ns, ds, batch.column("_block").to_pylist()):
-            yield int(g), np.frombuffer(b, dtype=np.float64).reshape(n, d)
-        return
+    """(group, points matrix) pieces of a batch with one row per point."""
     groups = np.asarray(batch.column("_group"), dtype=np.int64)
     offsets, lens, values = arrow_vectors(batch)
     for grp in np.unique(groups):
@@ -232,97 +233,104 @@ def group_matrices(batch):
             yield int(grp), gather_rows(offsets, values, rows, int(d))
 
 
-def _make_pass_fn(by_group: dict, hard: bool = False):
-    """Task function: fold a partition's points into EM sums per fit.
+def _fold_fn(by_group: dict, hard: bool = False):
+    """Task function: fold (group, points matrix) pieces into EM sums, one vector per fit.
 
     ``by_group`` maps a point group to the fits that use it, so fits that
     share points (seeds, requests on one point set) share the scan and the
-    batch instead of copying rows.  Vectors are read straight from the
-    Arrow buffers.  With ``hard`` the moments use one-hot weights of the
-    most likely component instead of responsibilities.
+    batch instead of copying rows.  With ``hard`` the moments use one-hot
+    weights of the most likely component instead of responsibilities.
 
     NaN marks a missing element.  It counts with its expected value given the
     observed ones, and its remaining variance is added to the second moments.
     """
+    def fold(matrices):
+        acc: dict = {}
+        for grp, x in matrices:
+            fits = by_group.get(grp)
+            if not fits or x.shape[1] != fits[0][1]["d"] or x.shape[0] == 0:
+                continue
+            pieces = [(x[rows], gaps) for rows, gaps in same_gaps(x)] if np.isnan(x).any() else [(x, None)]
+            for (x, gaps), (key, fac) in itertools.product(pieces, fits):
+                k, d = fac["k"], fac["d"]
+                if gaps is None or not gaps.any():
+                    gaps = None
+                    ll, r, lt = mixture_scores(x, fac)
+                else:
+                    ll, r, lt, fills, spread = incomplete_scores(x, gaps, fac)
+                label = np.argmax(lt, axis=1)
+                if hard:
+                    r = np.zeros_like(r)
+                    r[np.arange(len(label)), label] = 1.0
+                a = acc.get(key)
+                if a is None:
+                    a = acc[key] = [0.0, 0.0, np.zeros(k), np.zeros((k, d)), np.zeros((k, d, d)), np.zeros(k)]
+                a[0] += x.shape[0]
+                a[1] += float(ll.sum())
+                a[5] += np.bincount(label, minlength=k)
+                for j, c in enumerate(fac["comps"]):
+                    y = x - c["mean"]
+                    rj = r[:, j]
+                    if gaps is not None:
+                        y[:, gaps] = fills[j] - c["mean"][gaps]
+                        a[4][j][np.ix_(gaps, gaps)] += rj.sum() * spread[j]
+                    a[2][j] += rj.sum()
+                    a[3][j] += rj @ y
+                    a[4][j] += (y * rj[:, None]).T @ y
+        for key, a in acc.items():
+            yield key, np.concatenate([[a[0], a[1]], a[2], a[3].ravel(), a[4].ravel(), a[5]])
+
+    return fold
+
+
+def _arrow_fold_fn(by_group: dict, hard: bool = False):
+    """The fold over Arrow batches; vectors are read straight from their buffers."""
     import pyarrow as pa
 
+    fold = _fold_fn(by_group, hard)
+
     def run(batches):
-        acc: dict = {}
-        for batch in batches:
-            if batch.num_rows == 0:
-                continue
-            for grp, x in group_matrices(batch):
-                fits = by_group.get(grp)
-                if not fits or x.shape[1] != fits[0][1]["d"] or x.shape[0] == 0:
-                    continue
-                pieces = [(x[rows], gaps) for rows, gaps in same_gaps(x)] if np.isnan(x).any() else [(x, None)]
-                for (x, gaps), (key, fac) in itertools.product(pieces, fits):
-                    k, d = fac["k"], fac["d"]
-                    if gaps is None or not gaps.any():
-                        gaps = None
-                        ll, r, lt = mixture_scores(x, fac)
-                    else:
-                        ll, r, lt, fills, spread = incomplete_scores(x, gaps, fac)
-                    label = np.argmax(lt, axis=1)
-                    if hard:
-                        r = np.zeros_like(r)
-                        r[np.arange(len(label)), label] = 1.0
-                    a = acc.get(key)
-                    if a is None:
-                        a = acc[key] = [0.0, 0.0, np.zeros(k), np.zeros((k, d)), np.zeros((k, d, d)), np.zeros(k)]
-                    a[0] += x.shape[0]
-                    a[1] += float(ll.sum())
-                    a[5] += np.bincount(label, minlength=k)
-                    for j, c in enumerate(fac["comps"]):
-                        y = x - c["mean"]
-                        rj = r[:, j]
-                        if gaps is not None:
-                            y[:, gaps] = fills[j] - c["mean"][gaps]
-                            a[4][j][np.ix_(gaps, gaps)] += rj.sum() * spread[j]
-                        a[2][j] += rj.sum()
-                        a[3][j] += rj @ y
-                        a[4][j] += (y * rj[:, None]).T @ y
-        if acc:
-            keys = list(acc)
-            flats = [np.concatenate([[a[0], a[1]], a[2], a[3].ravel(), a[4].ravel(), a[5]]) for a in acc.values()]
+        sums = list(fold(piece for batch in batches if batch.num_rows for piece in group_matrices(batch)))
+        if sums:
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.array(keys, dtype=np.int64)), pa.array([f.tolist() for f in flats], type=pa.list_(pa.float64()))],
+                [pa.array([k for k, _ in sums], pa.int64()), pa.array([v.tolist() for _, v in sums], type=pa.list_(pa.float64()))],
                 names=["_key", "_sums"],
             )
 
     return run
 
 
-def em_pass(points: DataFrame, models: dict, groups: dict | None = None, hard: bool = False,
-            partitions: int | None = None) -> dict:
+def em_pass(points: DataFrame | RDD, models: dict, groups: dict | None = None, hard: bool = False) -> dict:
     """One pass: for each fit key, (n, LL of the model, S0, S1, S2, n_hard).
 
     ``points`` has ``_group, features``; ``groups`` maps each fit key to
     its point group (the key itself when omitted).  S0, S1 and S2 use
-    responsibilities, or hard one-hot weights with ``hard``.
+    responsibilities, or hard one-hot weights with ``hard``.  Passes that
+    are repeated take an RDD of packed rows (see ``packed_rows``).
     """
-    ship_package(points.sparkSession)
     total = sum(m.k * m.d * m.d for m in models.values())
     if total > PASS_MAX_MODEL_VALUES and len(models) > 1:
         keys = list(models)
         halves = (keys[: len(keys) // 2], keys[len(keys) // 2 :])
-        parts = [em_pass(points, {k: models[k] for k in half}, groups, hard, partitions) for half in halves]
+        parts = [em_pass(points, {k: models[k] for k in half}, groups, hard) for half in halves]
         return parts[0] | parts[1]
     by_group: dict = {}
     for key, m in models.items():
         grp = int(groups[key]) if groups else int(key)
         by_group.setdefault(grp, []).append((int(key), factor_mixture(m)))
-    cols = ["_group", "_n", "_d", "_block"] if "_block" in points.columns else ["_group", "features"]
-    src = points.where(F.col("_group").isin(list(by_group))).select(*cols)
-    partial = src.mapInArrow(_make_pass_fn(by_group, hard), PARTIAL_SCHEMA)
     sizes = {int(k): 2 + 2 * m.k + m.k * m.d + m.k * m.d * m.d for k, m in models.items()}
     got: dict = {}
-    if partitions and partitions * sum(sizes.values()) <= DRIVER_REDUCE_MAX_VALUES:
-        for row in partial.collect():
-            key = int(row["_key"])
-            v = np.asarray(row["_sums"], dtype=float)
+    if isinstance(points, RDD):
+        fold = _fold_fn(by_group, hard)
+        partial = points.mapPartitions(lambda rows: fold(block_matrices(rows)))
+        if points.getNumPartitions() * sum(sizes.values()) > DRIVER_REDUCE_MAX_VALUES:
+            partial = partial.reduceByKey(np.add)
+        for key, v in partial.collect():
             got[key] = v if key not in got else got[key] + v
     else:
+        ship_package(points.sparkSession)
+        src = points.where(F.col("_group").isin(list(by_group))).select("_group", "features")
+        partial = src.mapInArrow(_arrow_fold_fn(by_group, hard), PARTIAL_SCHEMA)
         e = partial.select("_key", F.posexplode("_sums").alias("_pos", "_v"))
         for row in e.groupBy("_key", "_pos").agg(F.sum("_v").alias("_v")).collect():
             key = int(row["_key"])
@@ -374,19 +382,31 @@ def m_step(m: Mixture, s: dict, reg_covar: float = 0.0) -> Mixture:
 def prepare_points(points: DataFrame, min_partitions: int | None = None) -> DataFrame:
     """Persist the ``_group, features`` rows reused by every pass, packed.
 
-    Tables written as one row group land in one partition; spread them so
-    every core takes part before the data is cached.  Each task's points
-    are then packed into blocks of BLOCK_ROWS vectors per group.
+    Every core gets one partition: tables written as one row group are spread,
+    and the many small partitions that a shuffle leaves are joined, since each
+    pass starts a task for every one of them.  Each task's points are then
+    packed into blocks of BLOCK_ROWS vectors per group.
     """
     sc = points.sparkSession.sparkContext
     want = min_partitions or sc.defaultParallelism
     df = points.select(F.col("_group").cast("long").alias("_group"), "features")
-    if df.rdd.getNumPartitions() < want:
-        df = df.repartition(want)
+    found = df.rdd.getNumPartitions()
+    if found != want:
+        df = df.repartition(want) if found < want else df.coalesce(want)
     ship_package(points.sparkSession)
     return df.mapInArrow(_pack_blocks, BLOCK_SCHEMA).persist(StorageLevel.MEMORY_AND_DISK)
 
 
+def packed_rows(cached: DataFrame) -> RDD:
+    """The rows of ``prepare_points`` for repeated passes.
+
+    A pass over an RDD is a bare job: no query is planned for it.  Few points
+    are shared out among few tasks, since starting these would take longest.
+    """
+    values = cached.agg(F.sum(F.col("_n").cast("long") * F.col("_d"))).first()[0] or 0
+    return cached.rdd.map(tuple).coalesce(max(1, math.ceil(values / TASK_VALUES)))
+
+
 def fit_many(
     points: DataFrame,
     starts: dict,
@@ -426,13 +446,13 @@ def fit_many(
         state[key] = st
     results: dict = {}
     cached = prepare_points(points)
-    n_parts = cached.rdd.getNumPartitions()
     try:
+        rows = packed_rows(cached)
         while True:
             active = {k: s["model"] for k, s in state.items() if k not in results}
             if not active:
                 break
-            sums = em_pass(cached, active, groups, partitions=n_parts)
+            sums = em_pass(rows, active, groups)
             for key, s in sums.items():
                 st = state[key]
                 c = cfg(key)

@@ -110,12 +110,15 @@ def fit_from_model(spark: SparkSession, root: str, model_id: int = 7001, order:
 
 def _seeded(spark, root, dataset_id, k, seeds, settings):
     """One fit per seed on the same points; the fits share every pass."""
-    pts = _dataset_points(spark, root, dataset_id)
-    seeds = [int(s) for s in seeds]
-    per_seed = pts.withColumn("_key", F.explode(F.array(*[F.lit(s).cast("long") for s in seeds])))
-    starts, _ = sampled_starts(per_seed, k, "_key", "point_id")
-    grouped = pts.withColumn("_group", F.lit(0).cast("long"))
-    return fit_many(grouped, starts, settings, groups={s: 0 for s in starts}) if starts else {}
+    pts = _dataset_points(spark, root, dataset_id).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        seeds = [int(s) for s in seeds]
+        per_seed = pts.withColumn("_key", F.explode(F.array(*[F.lit(s).cast("long") for s in seeds])))
+        starts, _ = sampled_starts(per_seed, k, "_key", "point_id")
+        grouped = pts.withColumn("_group", F.lit(0).cast("long"))
+        return fit_many(grouped, starts, settings, groups={s: 0 for s in starts}) if starts else {}
+    finally:
+        pts.unpersist()
 
 
 def best_of_seeds(results: dict):

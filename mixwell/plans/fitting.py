@@ -98,11 +98,12 @@ def fit_points(points: DataFrame, k: int, seed: int = 1, id_col: str = "point_id
     if start is None and k < 1:
         return None
     keyed = points.withColumn("_key", F.lit(0).cast("long")).withColumn("_group", F.lit(0).cast("long"))
+    if start is not None:
+        return fit_many(keyed, {0: start}, settings or FitSettings())[0]
     keyed = keyed.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        if start is None:
-            complete = keyed.where(~F.exists("features", F.isnan))
-            start = sampled_starts(complete, k, seed, id_col, tie_cols)[0].get(0)
+        complete = keyed.where(~F.exists("features", F.isnan))
+        start = sampled_starts(complete, k, seed, id_col, tie_cols)[0].get(0)
         return fit_many(keyed, {0: start}, settings or FitSettings())[0] if start is not None else None
     finally:
         keyed.unpersist()

@@ -4,10 +4,11 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from mixwell.functions.moments import group_moments
 from mixwell.operators import sampling as SM
-from mixwell.plans.em import FitSettings, Mixture, identity_start
+from mixwell.plans.em import FitSettings, Mixture, identity_start, packed_rows, prepare_points
 from mixwell.plans.fitting import fit_points
 
 
@@ -115,3 +116,15 @@ def test_sample_gaussian_moments(spark):
     assert np.all(np.abs(np.var(x, axis=0) - np.diag(cov)) < 5 * np.diag(cov) * math.sqrt(2 / n))
     again = np.array([r["features"] for r in SM.sample_gaussian(spark, 1000, mu, cov, seed=3, partitions=3).collect()])
     assert np.array_equal(again, x[:1000])
+
+
+def test_passes_start_no_needless_tasks(spark):
+    """A shuffle may leave many small partitions; each pass would start a task for all of them."""
+    points = _frame(spark, np.random.default_rng(5).normal(size=(500, 2)), 60).withColumn("_group", F.lit(0))
+    cached = prepare_points(points)
+    try:
+        assert cached.rdd.getNumPartitions() <= spark.sparkContext.defaultParallelism
+        rows = packed_rows(cached)
+        assert rows.getNumPartitions() == 1 and sum(r[1] for r in rows.collect()) == 500
+    finally:
+        cached.unpersist()
