@@ -299,6 +299,8 @@ def daily_warm_refit(spark: SparkSession, root: str, dataset_id: int = 101, k: i
     dated = (
         dated.where(F.col("problem").isNull() & (F.col("dataset_id") == dataset_id))
         .select("point_id", "features", "from_day", "to_day")
+        # Every day reads all partitions, so there are no more than cores.
+        .coalesce(spark.sparkContext.defaultParallelism)
         .persist(StorageLevel.MEMORY_AND_DISK)
     )
     seen, current = "", []
