@@ -396,7 +396,8 @@ def run_fit_requests(spark: SparkSession, root: str, output_root: str | None = N
     mdl = tb.models(spark, root)
     status_df = M.validate_models(mdl, ds).collect()
     model_status = {r["model_id"]: (r["status"], r["dataset_id"], r["n_components"]) for r in status_df}
-    usable = P.usable_points(tb.points(spark, root), ds, [])
+    # Read by the samples, the fits and the labels of every request.
+    usable = P.usable_points(tb.points(spark, root), ds, []).persist(StorageLevel.MEMORY_AND_DISK)
     counts = {r["dataset_id"]: r["n"] for r in usable.groupBy("dataset_id").agg(F.count(F.lit(1)).alias("n")).collect()}
 
     status, plan = {}, {}
@@ -457,4 +458,5 @@ def run_fit_requests(spark: SparkSession, root: str, output_root: str | None = N
         model_table(spark, fr.model).write.mode("overwrite").parquet(f"{dest}/model")
         pts = usable.where(F.col("dataset_id") == r["dataset_id"]).select("point_id", "features")
         label_with(pts, fr.model).select("point_id", "cluster").write.mode("overwrite").parquet(f"{dest}/labels")
+    usable.unpersist()
     return spark.createDataFrame(rows, REQUEST_SCHEMA)
