@@ -5,6 +5,9 @@ other long string that might be a secret is a candidate: a convolutional
 network reads its characters and those around it and gives a probability.  It
 learns from findings of the rules against long words, paths and addresses,
 mostly without the telling words in front, so that it judges the string itself.
+
+All findings of a corpus are learned from where they are: every partition trains
+on its own, and the weights are averaged after each round.
 """
 
 from __future__ import annotations
@@ -19,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mixwell.llm.words import slices
-from mixwell.session import ship_package
+from mixwell.session import Scratch, ship_package
 from mixwell.sources.tables import table
 
 KINDS = ("assign", "access", "hex", "model")
@@ -34,8 +37,10 @@ PLAIN = re.compile(r"(?=.*[A-Za-z]{4})(?:(?:[A-Z]?[a-z]+\d{0,3}|[A-Z]+|\d{1,8})(
 #: Texts without any of these hold no assignment.
 KEYWORDS = ("password", "passwd", "secret", "token", "apikey", "api_key")
 
-#: Findings to learn from, at most, of each label.
-SAMPLE = 3000
+#: Training: findings in a partition, rounds, and passes over all findings in a round.
+PART, ROUNDS, PASSES = 2048, 5, 4
+#: Steps of the scores' log odds by which findings are counted for the threshold.
+GRADES = 1000
 VALUE, AROUND = 48, 12
 LENGTH = VALUE + 2 * AROUND
 FILTERS, REACH = 12, 4
@@ -113,6 +118,9 @@ class SecretNetwork:
     bias: np.ndarray
     output: np.ndarray
     threshold: float = 1.0
+    #: Findings that it was trained on, and those that its threshold comes from.
+    n_learned: int = 0
+    n_judged: int = 0
 
     def _forward(self, x: np.ndarray) -> tuple[np.ndarray, ...]:
         n = LENGTH - REACH + 1
@@ -124,24 +132,25 @@ class SecretNetwork:
     def score(self, x: np.ndarray) -> np.ndarray:
         return self._forward(x)[2]
 
-    def fit(self, x: np.ndarray, y: np.ndarray, rounds: int = 20) -> None:
-        """Gradient descent with momentum scaling (Adam) on the log loss."""
+    def fit(self, x: np.ndarray, y: np.ndarray, weight: np.ndarray, passes: int) -> None:
+        """Gradient descent with momentum scaling (Adam) on the weighted log loss."""
         names, n = ("filters", "bias", "output"), LENGTH - REACH + 1
         state = {k: [np.zeros_like(getattr(self, k)), np.zeros_like(getattr(self, k))] for k in names}
         draw, step = np.random.default_rng(1), 0
-        for _ in range(rounds):
-            for part in np.array_split(draw.permutation(len(x)), max(1, len(x) // 128)):
+        for _ in range(passes):
+            for part in np.array_split(draw.permutation(len(x)), max(1, len(x) // 64)):
                 step += 1
                 a, pooled, p = self._forward(x[part])
-                error = (p - y[part]) / len(part)
+                error = (p - y[part]) * weight[part] / len(part)
                 back = error[:, None] * self.output[None, :]
                 da = np.repeat(back[:, None, FILTERS : 2 * FILTERS] / n, n, axis=1)
                 rows, cols = np.arange(len(part))[:, None], np.arange(FILTERS)[None, :]
                 da[rows, a.argmax(axis=1), cols] += back[:, :FILTERS]
                 da *= a > 0
                 grads = {"output": pooled.T @ error, "bias": da.sum(axis=(0, 1)), "filters": np.zeros_like(self.filters)}
+                symbols = np.eye(SYMBOLS)[x[part]]
                 for k in range(REACH):
-                    np.add.at(grads["filters"][k], x[part][:, k : k + n], da)
+                    grads["filters"][k] = symbols[:, k : k + n].reshape(-1, SYMBOLS).T @ da.reshape(-1, FILTERS)
                 for k in names:
                     m, v = state[k]
                     m += 0.1 * (grads[k] - m)
@@ -170,38 +179,77 @@ def _findings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_pylist(rows, pa.schema([("seen", pa.binary()), ("label", pa.int32())]))
 
 
+def _examples(batches: Iterator[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray]:
+    """Symbols and labels of stored findings; two thirds are shown without the text in front."""
+    rows = sorted((row for b in batches for row in zip(*(c.to_pylist() for c in b.columns), strict=True)))
+    x = np.frombuffer(b"".join(r[0] for r in rows), dtype=np.uint8).astype(np.int64).reshape(-1, LENGTH)
+    x[np.array([r[2] % 3 > 0 for r in rows], dtype=bool), :AROUND] = 10
+    return x, np.array([r[1] for r in rows], dtype=np.int64)
+
+
+def _train_round(found: DataFrame, network: SecretNetwork, sizes: list[int]) -> None:
+    """Train in every partition from the same weights and average; both labels count alike in all."""
+    parts = max(1, round(sum(sizes) / PART))
+    start = SecretNetwork(network.filters, network.bias, network.output)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        x, y = _examples(batches)
+        if len(x):
+            start.fit(x, y, sum(sizes) / (2 * np.array(sizes))[y], PASSES)
+            flat = np.concatenate([start.filters.ravel(), start.bias, start.output, [1.0]]) * len(x)
+            yield pa.RecordBatch.from_pydict({"i": np.arange(len(flat)), "value": flat})
+
+    trained = found.repartition(parts, "seen").mapInArrow(run, "i long, value double")
+    sums = np.array([r.value for r in trained.groupBy("i").agg(F.sum("value").alias("value")).orderBy("i").collect()])
+    network.n_learned = round(sums[-1])
+    filters, network.bias, network.output = np.split(sums[:-1] / sums[-1], np.cumsum([network.filters.size, FILTERS]))
+    network.filters = filters.reshape(network.filters.shape)
+
+
+def _grades(found: DataFrame, network: SecretNetwork) -> list[np.ndarray]:
+    """For each label, the sorted grades of its findings and how many have at most that grade."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            x, y = _examples(iter([batch]))
+            if len(x):
+                p = network.score(x)
+                yield pa.RecordBatch.from_pydict({"label": y, "grade": np.floor(GRADES * np.log(p / (1 - p))).astype(np.int64)})
+
+    counted = found.mapInArrow(run, "label long, grade long").groupBy("label", "grade").count().orderBy("grade").collect()
+    own = [np.array([r[1:] for r in counted if r.label == k], dtype=np.int64).reshape(-1, 2).T for k in (0, 1)]
+    return [np.stack([grade, np.cumsum(n)]) for grade, n in own]
+
+
 def fit_secrets(spark: SparkSession, docs: DataFrame, recall: float = 0.95) -> SecretNetwork:
-    """Train the network on findings in ``docs``.
+    """Train the network on all findings in ``docs``.
 
-    Of all rule findings and of all long strings made of words, the ``SAMPLE`` with
-    the smallest hashes are used.  The threshold is the highest one that finds
-    ``recall`` of the rule findings in a held-out third of them, but no higher than
-    it takes to pass all but a thousandth of the harmless strings there, and never
-    under one half.  Without findings the network adds nothing.
+    Findings are those of the rules, and all long strings made of words; equal ones
+    count once.  The threshold is the highest one that finds ``recall`` of the rule
+    findings in a held-out third of them, but no higher than it takes to pass all but
+    a thousandth of the harmless strings there, and never under one half.  Without
+    findings of both kinds the network adds nothing.
     """
     ship_package(spark)
     draw = np.random.default_rng(0)
     filters = draw.normal(0, 0.3, (REACH, SYMBOLS, FILTERS))
     network = SecretNetwork(filters, np.zeros(FILTERS), draw.normal(0, 0.1, 2 * FILTERS + 1))
     found = docs.select("text").mapInArrow(_findings, "seen binary, label int").distinct()
-    ranked = found.withColumn("order", F.xxhash64("seen"))
-    picked = [ranked.where(F.col("label") == k).orderBy("order", "seen").limit(SAMPLE) for k in (0, 1)]
-    rows = picked[0].union(picked[1]).orderBy("order", "seen").collect()
-    y = np.array([r.label for r in rows], dtype=float)
-    if not len(y) or y.min() == y.max():
-        return network
-    x = np.stack([np.frombuffer(r.seen, dtype=np.uint8).astype(np.int64) for r in rows])
-    # Two thirds of the examples are shown without the text in front.
-    hidden = np.arange(len(x)) % 3 > 0
-    x[hidden, :AROUND] = 10
-    test = np.arange(len(x)) % 9 >= 6
-    network.fit(x[~test], y[~test])
-    scores, harmless = (np.sort(network.score(x[test & (y == k)])) for k in (1, 0))
-    if len(scores):
-        network.threshold = float(scores[int((1 - recall) * len(scores))])
-        if len(harmless):
-            network.threshold = min(network.threshold, float(harmless[int(0.999 * len(harmless))]))
-        network.threshold = max(0.5, network.threshold)
+    scratch = Scratch(spark, "secrets")
+    found = scratch.store(found.withColumn("turn", F.expr("pmod(xxhash64(seen), 9)")), "findings")
+    learned = found.where("turn < 6")
+    sizes = {r.label: r["count"] for r in learned.groupBy("label").count().collect()}
+    if len(sizes) == 2:
+        for _ in range(ROUNDS):
+            _train_round(learned, network, [sizes[0], sizes[1]])
+        harmless, secret = _grades(found.where("turn >= 6"), network)
+        network.n_judged = sum(int(g[1, -1]) for g in (harmless, secret) if g.size)
+        if secret.size:
+            grade = secret[0, np.searchsorted(secret[1], int((1 - recall) * secret[1, -1]), side="right")]
+            if harmless.size:
+                grade = min(grade, harmless[0, np.searchsorted(harmless[1], int(0.999 * harmless[1, -1]), side="right")])
+            network.threshold = max(0.5, float(1 / (1 + np.exp(-grade / GRADES))))
+    scratch.drop("findings")
     return network
 
 

@@ -128,6 +128,16 @@ def test_network_finds_keys_that_no_rule_knows(spark):
     assert shares[0] < 0.05 and shares[1] > 0.9 and shares[2] > 0.9
 
 
+def test_network_learns_from_all_findings(spark):
+    # All keys are invented for the test.
+    draw = np.random.default_rng(7)
+    words = ["".join(draw.choice(list("abdeiklmnorstu"), 7)) for _ in range(300)]
+    texts = ["/".join(draw.choice(words, 4)) + f"/{k}" for k in range(5000)]
+    texts += [f"token={draw.bytes(12).hex()}" for _ in range(3500)]
+    network = fit_secrets(spark, spark.createDataFrame([(t,) for t in texts], "text string"))
+    assert network.n_learned + network.n_judged == len(texts) and network.n_judged > len(texts) / 4
+
+
 def test_leaks_survive_replaced_words(spark):
     item = " ".join(f"q{k}" for k in range(30))
     changed = item.replace("q7 ", "z ").replace("q15 ", "z ").replace("q22 ", "z ")
