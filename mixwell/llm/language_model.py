@@ -8,7 +8,7 @@ counted over the whole corpus.
 
 The network is trained where the texts are: every partition runs truncated
 backpropagation over a share of its documents, and the weights are averaged.
-Each round takes another share.
+Each round takes another share, so that all rounds together read every document once.
 """
 
 from __future__ import annotations
@@ -32,8 +32,8 @@ CLASSES = ENDINGS + SINGLE + 1
 END_CLASS = CLASSES - 1
 END = np.uint64(0x656E64)
 HIDDEN = 24
-#: Training: rounds, share of documents in a round, parallel texts, steps of backpropagation.
-ROUNDS, SHARE, STREAMS, STEPS = 4, 16, 32, 16
+#: Training: rounds, each with its share of the documents, parallel texts, steps of backpropagation.
+ROUNDS, STREAMS, STEPS = 4, 128, 16
 #: Tokens that a task scores together.
 TOKENS = 8_000_000
 
@@ -67,41 +67,42 @@ def _step(w: dict, x: np.ndarray, h: np.ndarray) -> tuple[np.ndarray, ...]:
 
 
 def train(w: dict, classes: np.ndarray, rate: float) -> dict:
-    """One pass of truncated backpropagation over a long sequence of classes."""
+    """One pass of truncated backpropagation over texts one after another, each closed by an end.
+
+    Every class is predicted from those before it; the last parallel text is filled up from the beginning.
+    """
     w = {k: v.copy() for k, v in w.items()}
     moments = {k: [np.zeros_like(v), np.zeros_like(v)] for k, v in w.items()}
-    length = len(classes) // STREAMS
-    if length < 2:
-        return w
-    streams = classes[: length * STREAMS].reshape(STREAMS, length)
-    h, n_steps = np.zeros((STREAMS, HIDDEN), np.float32), 0
-    for at in range(0, length - 1, STEPS):
-        xs = streams[:, at : min(at + STEPS, length - 1)].T
-        ys = streams[:, at + 1 : at + 1 + len(xs)].T
+    length = -(-len(classes) // STREAMS)
+    seen, goal = (np.resize(c, (STREAMS, length)).T for c in (np.roll(classes, 1), classes))
+    h, ones = np.zeros((STREAMS, HIDDEN), np.float32), np.ones((CLASSES, 1), np.float32)
+    for n_steps, at in enumerate(range(0, length, STEPS), 1):
+        xs, ys = seen[at : at + STEPS], goal[at : at + STEPS].ravel()
         trace = []
         for x in xs:
             before = h
             h, *rest = _step(w, x, h)
             trace.append((before, h, *rest))
-        states = np.stack([t[1] for t in trace])
-        p = np.exp(states @ w["o"] + w["b"])
-        p /= p.sum(axis=2, keepdims=True)
-        p[np.arange(len(xs))[:, None], np.arange(STREAMS)[None, :], ys] -= 1
-        p /= STREAMS * len(xs)
-        grads = {k: np.zeros_like(v) for k, v in w.items()}
-        grads["o"] = np.einsum("tbh,tbc->hc", states, p, optimize=True)
-        grads["b"] = p.sum(axis=(0, 1))[None, :]
-        dh = np.zeros_like(h)
-        for t in reversed(range(len(xs))):
-            before, _, r, z, n, inner = trace[t]
-            dh = dh + p[t] @ w["o"].T
+        states = np.concatenate([t[1] for t in trace])
+        p = states @ w["o"]
+        p += w["b"]
+        np.exp(p, out=p)
+        p /= (p @ ones) * len(ys)
+        p[np.arange(len(ys)), ys] -= 1 / len(ys)
+        down = (p @ w["o"].T).reshape(len(xs), STREAMS, HIDDEN)
+        dh, das, dbs = np.zeros_like(h), [], []
+        for (before, _, r, z, n, inner), d in zip(reversed(trace), down[::-1], strict=True):
+            dh = dh + d
             dn = dh * (1 - z) * (1 - n * n)
-            da = np.concatenate([dn * inner * r * (1 - r), dh * (before - n) * z * (1 - z), dn], axis=1)
-            db = np.concatenate([da[:, : 2 * HIDDEN], dn * r], axis=1)
-            np.add.at(grads["w"], xs[t], da)
-            grads["u"] += before.T @ db
-            dh = dh * z + db @ w["u"].T
-        n_steps += 1
+            gates = np.concatenate([dn * inner * r * (1 - r), dh * (before - n) * z * (1 - z)], axis=1)
+            das.append(np.concatenate([gates, dn], axis=1))
+            dbs.append(np.concatenate([gates, dn * r], axis=1))
+            dh = dh * z + dbs[-1] @ w["u"].T
+        order = np.argsort(xs.ravel(), kind="stable")
+        used, first = np.unique(xs.ravel()[order], return_index=True)
+        grads = {"w": np.zeros_like(w["w"]), "o": states.T @ p, "b": np.ones((1, len(p)), np.float32) @ p}
+        grads["w"][used] = np.add.reduceat(np.concatenate(das[::-1])[order], first, axis=0)
+        grads["u"] = np.concatenate([t[0] for t in trace]).T @ np.concatenate(dbs[::-1])
         for k, g in grads.items():
             m, v = moments[k]
             m += 0.1 * (g - m)
@@ -269,17 +270,21 @@ class _Vocabulary:
         return np.where(own < ENDINGS, inner, 0.0)
 
 
+def share(doc_ids: np.ndarray, k: int) -> list[int]:
+    """Places of the documents to learn from in round ``k``; ids below zero are held out."""
+    return [i for i, d in enumerate(doc_ids.tolist()) if d >= 0 and zlib.crc32(b"%d" % d) // 10 % ROUNDS == k]
+
+
 def _train_round(packs: DataFrame, model: _Vocabulary, weights: dict, k: int) -> dict:
     """Train in every partition from the same weights and average, by tokens learned."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = []
         for pack, _ in P.read_packs(batches):
-            chosen = [i for i, d in enumerate(pack.doc_ids.tolist()) if d >= 0 and zlib.crc32(b"%d" % d) // 10 % SHARE == k]
-            codes, ending, _ = tokens(pack.column().take(pa.array(chosen, pa.int64())))
-            parts.append(model.classes(codes, ending))
-        classes = np.concatenate(parts) if parts else np.zeros(0, np.int64)
-        if len(classes) >= 2 * STREAMS:
+            codes, ending, _ = tokens(pack.column().take(pa.array(share(pack.doc_ids, k), pa.int64())))
+            parts.append(model.classes(codes, ending).astype(np.uint8))
+        classes = np.concatenate(parts) if parts else np.zeros(0, np.uint8)
+        if len(classes):
             own = train(weights, classes, 0.01 / (1 + k))
             flat = np.concatenate([own[n].ravel() for n in SHAPES]).astype(np.float64)
             values = np.append(flat, 1.0) * len(classes)

@@ -7,7 +7,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from mixwell.llm import toxicity, vector_search
+from mixwell.llm import language_model, toxicity, vector_search
 from mixwell.llm.decontamination import find_leaks
 from mixwell.llm.packing import best_fit, pack_documents
 from mixwell.llm.preferences import format_preferences
@@ -138,6 +138,22 @@ def test_network_learns_from_all_findings(spark):
     assert network.n_learned + network.n_judged == len(texts) and network.n_judged > len(texts) / 4
 
 
+def test_every_document_is_learned_from_once():
+    learned = np.arange(-40, 400)
+    places = sorted(i for k in range(language_model.ROUNDS) for i in language_model.share(learned, k))
+    assert places == list(range(40, 440))
+
+
+def test_every_word_is_predicted_in_training():
+    draw = np.random.default_rng(0)
+    start = {k: draw.normal(0, 0.15, s).astype(np.float32) for k, s in language_model.SHAPES.items()}
+    classes = np.array([5, 6, 7, language_model.END_CLASS], dtype=np.uint8)
+    trained = start
+    for _ in range(60):
+        trained = language_model.train(trained, classes, 0.02)
+    assert language_model.class_scores(trained, classes.astype(np.int64), np.array([0, 4]))[0] > -0.5
+
+
 def test_leaks_survive_replaced_words(spark):
     item = " ".join(f"q{k}" for k in range(30))
     changed = item.replace("q7 ", "z ").replace("q15 ", "z ").replace("q22 ", "z ")
